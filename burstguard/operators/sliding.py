@@ -239,7 +239,7 @@ def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.
                     out_sl.append(prev)
     return pd.DataFrame(
         {
-            "ip": [ip] * len(out_a),
+            "ip": pd.Series([ip] * len(out_a), dtype=object),
             "a": np.asarray(out_a, dtype=np.int64),
             "act": np.asarray(out_act, dtype=np.int64),
             "step_batch": np.asarray(out_sb, dtype=np.int64),

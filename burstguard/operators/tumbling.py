@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstguard.operators.sliding import bucket_start, on_host
+from burstguard.operators.sliding import SEED_BATCH, bucket_start, on_host
 from burstguard.rule import DEFAULT_RULE, Rule
 
 
@@ -85,13 +85,32 @@ def bucket_flags(buckets: DataFrame, last_seen: DataFrame, rule: Rule = DEFAULT_
     )
 
 
-def batch_verdicts(kept: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def batch_verdicts(
+    kept: DataFrame,
+    rule: Rule = DEFAULT_RULE,
+    seed_buckets: DataFrame | None = None,
+    seed_hosts: DataFrame | None = None,
+) -> DataFrame:
     """The tumbling verdict of every host after every batch where it has kept clicks.
 
-    ``kept`` are the on-time clicks (see :func:`on_time_clicks`).  Returns
-    ``ip, batch_id, last_seen, is_bot``.
+    ``kept`` are the on-time clicks (see :func:`on_time_clicks`).  Optional
+    seeds carry state from before the first batch: ``seed_buckets`` with
+    ``ip, window_start, n_clicks, last_click`` and ``seed_hosts`` with
+    ``ip, last_seen``.  Returns ``ip, batch_id, last_seen, is_bot`` for the
+    batches of ``kept``.
     """
     per_bucket_batch = bucket_counts(kept, rule, "batch_id")
+    per_batch = kept.groupBy("ip", "batch_id").agg(F.max("event_time").alias("batch_max"))
+    if seed_buckets is not None:
+        per_bucket_batch = per_bucket_batch.unionByName(
+            seed_buckets.select(
+                "ip", F.lit(SEED_BATCH).cast("bigint").alias("batch_id"), "window_start", "n_clicks", "last_click"
+            )
+        )
+    if seed_hosts is not None:
+        per_batch = per_batch.unionByName(
+            seed_hosts.select("ip", F.lit(SEED_BATCH).cast("bigint").alias("batch_id"), F.col("last_seen").alias("batch_max"))
+        )
     in_bucket = (
         Window.partitionBy("ip", "window_start")
         .orderBy("batch_id")
@@ -110,7 +129,6 @@ def batch_verdicts(kept: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         .withColumnRenamed("ip", "f_ip")
         .withColumnRenamed("batch_id", "f_batch")
     )
-    per_batch = kept.groupBy("ip", "batch_id").agg(F.max("event_time").alias("batch_max"))
     joined = per_batch.join(
         full, F.col("ip").eqNullSafe(F.col("f_ip")) & (F.col("batch_id") == F.col("f_batch")), "left"
     )
@@ -120,7 +138,7 @@ def batch_verdicts(kept: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         "batch_id",
         F.max("batch_max").over(so_far).alias("last_seen"),
         F.max("full_last").over(so_far).alias("burst_last"),
-    )
+    ).where(F.col("batch_id") != SEED_BATCH)
     is_bot = F.coalesce(F.col("burst_last") > F.col("last_seen") - rule.retention_ms, F.lit(False))
     return per.select("ip", "batch_id", "last_seen", is_bot.alias("is_bot"))
 

@@ -79,3 +79,14 @@ def lenient_click_stream(messages: DataFrame) -> DataFrame:
         *wire.lenient_fields(F.col("v")),
         arrival_batch().alias("batch_id"),
     ).select("id", "type", "ip", "event_time", "url", "batch_id")
+
+
+def distinct_positions(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Drop redelivered copies of a message (same partition and offset).
+
+    Copies carry the same broker time, so the deduplication state only has to
+    remember positions within ``delay`` of the newest broker time seen.
+    """
+    return messages.withWatermark("kafka_time", delay).dropDuplicatesWithinWatermark(
+        ["kafka_partition", "kafka_offset"]
+    )

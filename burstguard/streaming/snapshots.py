@@ -68,11 +68,14 @@ def newest_snapshot(spark: SparkSession, root: str, epoch: int, schema: T.Struct
 
 def tumbling_micro_batch(
     clicks: DataFrame, state: DataFrame | None, rule: Rule = DEFAULT_RULE
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Label one micro-batch with the tumbling rule; return ``(labels, new_state, monitor)``.
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Label one micro-batch with the tumbling rule.
 
-    ``monitor`` has one row per arrival batch: its watermark, rows, late rows
-    and distinct hosts among the late rows.
+    Returns ``(labels, new_state, monitor, closed)``.  ``monitor`` has one row
+    per arrival batch: its watermark, rows, late rows and distinct hosts among
+    the late rows.  ``closed`` holds the buckets whose end the watermark passed
+    during this micro-batch: their counts are final, and each bucket closes in
+    exactly one micro-batch because the watermark only rises.
 
     ``state`` rows hold a host's bucket (``window_start``, ``n_clicks``,
     ``last_click``), its ``last_seen`` and the global ``seen_max`` (largest
@@ -147,7 +150,23 @@ def tumbling_micro_batch(
             "late_hosts"
         ),
     )
-    return labels, state_rows, monitor
+    mark_before = None if seen_before is None else seen_before - rule.watermark_ms
+    window_end = F.col("window_start") + rule.window_ms
+    passed = F.lit(False) if mark_after is None else window_end <= F.lit(mark_after)
+    if mark_before is not None:
+        passed = passed & (window_end > F.lit(mark_before))
+    closed = buckets.where(passed).select("ip", "window_start", "n_clicks", "last_click")
+    return labels, state_rows, monitor, closed
+
+
+def open_buckets(state: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Buckets of a state snapshot whose end the watermark has not passed yet."""
+    mark = F.max("seen_max").over(Window.partitionBy()) - rule.watermark_ms
+    return (
+        state.withColumn("mark", mark)
+        .where(F.col("window_start").isNotNull() & (F.col("window_start") + rule.window_ms > F.col("mark")))
+        .select("ip", "window_start", "n_clicks", "last_click")
+    )
 
 
 def start_tumbling_stream(
@@ -157,19 +176,23 @@ def start_tumbling_stream(
     checkpoint: str,
     rule: Rule = DEFAULT_RULE,
     monitor_root: str | None = None,
+    closed_root: str | None = None,
 ) -> StreamingQuery:
     """Run the tumbling detector; labels go to ``sink_root/epoch=N`` folders.
 
-    With ``monitor_root``, each epoch also writes its late-click monitor rows.
+    With ``monitor_root``, each epoch also writes its late-click monitor rows;
+    with ``closed_root``, the buckets that became final in it.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         state = newest_snapshot(spark, state_root, epoch, BUCKET_STATE_SCHEMA)
-        labels, new_state, monitor = tumbling_micro_batch(batch, state, rule)
+        labels, new_state, monitor, closed = tumbling_micro_batch(batch, state, rule)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_root, epoch))
         if monitor_root is not None:
             monitor.write.mode("overwrite").parquet(epoch_folder(monitor_root, epoch))
+        if closed_root is not None:
+            closed.write.mode("overwrite").parquet(epoch_folder(closed_root, epoch))
         new_state.write.mode("overwrite").parquet(epoch_folder(state_root, epoch))
 
     return (

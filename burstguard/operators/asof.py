@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burstguard.operators.sliding import bucket_start, click_histogram, timed_clicks
+from burstguard.operators.sliding import CHUNK_SPANS, chunked, click_histogram, timed_clicks
 from burstguard.rule import DEFAULT_RULE, Rule
 
 ACTIVATION_TIME_SCHEMA = T.StructType(
@@ -35,14 +35,15 @@ ACTIVATION_TIME_SCHEMA = T.StructType(
 )
 
 
-def _activation_times(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.DataFrame:
-    """``tau`` and span end for the starts of bucket ``g`` in one (host, bucket) group."""
-    pdf = pdf.sort_values("event_time", kind="mergesort")
+def _activation_times(pdf: pd.DataFrame, min_clicks: int, width: int, chunk: int) -> pd.DataFrame:
+    """``tau`` and span end for the starts of chunk ``g`` in one (host, chunk) group."""
     t = pdf["event_time"].to_numpy(np.int64)
     n = pdf["n"].to_numpy(np.int64)
+    order = np.argsort(t, kind="stable")
+    t, n = t[order], n[order]
     g = int(pdf["g"].iloc[0])
     ip = pdf["ip"].iloc[0]
-    pos = np.nonzero((t >= g) & (t < g + width))[0]
+    pos = np.nonzero((t >= g) & (t < g + chunk))[0]
     cum = np.cumsum(n)
     before = cum[pos] - n[pos]
     reach = np.searchsorted(cum, before + min_clicks, "left")
@@ -63,19 +64,17 @@ def _activation_times(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.Data
 
 def activation_times(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """``ip, start, tau, span_last`` for every start that ever becomes a burst."""
-    w = rule.window_ms
-    rows = histogram.withColumn("bucket", bucket_start("event_time", w)).withColumn(
-        "g", F.explode(F.array(F.col("bucket"), F.col("bucket") - w))
-    )
-    dense = rows.withColumn("group_clicks", F.sum("n").over(Window.partitionBy("ip", "g"))).where(
-        F.col("group_clicks") >= rule.min_clicks
-    )
-    n_min = rule.min_clicks
+    n_min, w, chunk = rule.min_clicks, rule.window_ms, CHUNK_SPANS * rule.window_ms
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _activation_times(pdf, n_min, w)
+        return _activation_times(pdf, n_min, w, chunk)
 
-    return dense.select("ip", "g", "event_time", "n").groupBy("ip", "g").applyInPandas(run, ACTIVATION_TIME_SCHEMA)
+    return (
+        chunked(histogram, rule, chunk)
+        .select("ip", "g", "event_time", "n")
+        .groupBy("ip", "g")
+        .applyInPandas(run, ACTIVATION_TIME_SCHEMA)
+    )
 
 
 def asof_verdicts(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:

@@ -164,23 +164,24 @@ ACTIVATION_SCHEMA = T.StructType(
 _VECTOR_BATCHES = 64
 
 
-def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.DataFrame:
-    """Activation batches of the starts in one (host, bucket) group.
-
-    The group holds the histogram rows of the bucket ``g`` and of the next one.
-    For each distinct start time ``a`` in bucket ``g`` whose span can reach
-    ``min_clicks``, ``act`` is the first batch by which ``a`` and at least
-    ``min_clicks`` clicks of ``[a, a + W]`` have arrived.  The rows
-    ``(step_batch, step_last)`` give the span's last arrived click as it grows
-    with later batches, from ``act`` on.
+def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int, chunk: int) -> pd.DataFrame:
+    """Activation batches of the starts in one (host, chunk) group.
+
+    The group holds the histogram rows of the chunk ``[g, g + chunk)`` and of
+    the first ``W`` ms after it.  For each distinct start time ``a`` in the
+    chunk whose span can reach ``min_clicks``, ``act`` is the first batch by
+    which ``a`` and at least ``min_clicks`` clicks of ``[a, a + W]`` have
+    arrived.  The rows ``(step_batch, step_last)`` give the span's last arrived
+    click as it grows with later batches, from ``act`` on.
     """
-    pdf = pdf.sort_values(["event_time", "batch_id"], kind="mergesort")
     t = pdf["event_time"].to_numpy(np.int64)
     b = pdf["batch_id"].to_numpy(np.int64)
     n = pdf["n"].to_numpy(np.int64)
+    order = np.lexsort((b, t))
+    t, b, n = t[order], b[order], n[order]
     g = int(pdf["g"].iloc[0])
     ip = pdf["ip"].iloc[0]
-    starts = np.unique(t[(t >= g) & (t < g + width)])
+    starts = np.unique(t[(t >= g) & (t < g + chunk)])
     lo = np.searchsorted(t, starts, "left")
     hi = np.searchsorted(t, starts + width, "right")
     csum = np.concatenate(([0], np.cumsum(n)))
@@ -191,9 +192,7 @@ def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.
     out_sb: list[int] = []
     out_sl: list[int] = []
     if len(starts) == 0:
-        return pd.DataFrame({c: pd.Series([], dtype="int64") for c in ("a", "act", "step_batch", "step_last")}).assign(
-            ip=pd.Series([], dtype="object")
-        )[["ip", "a", "act", "step_batch", "step_last"]]
+        return _activation_frame(ip, out_a, out_act, out_sb, out_sl)
     # rows are sorted by (time, batch), so the first row at a start time carries
     # the earliest batch in which that start arrived
     first_batch = b[lo]
@@ -237,6 +236,10 @@ def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.
                     out_act.append(a_act)
                     out_sb.append(int(beta))
                     out_sl.append(prev)
+    return _activation_frame(ip, out_a, out_act, out_sb, out_sl)
+
+
+def _activation_frame(ip, out_a, out_act, out_sb, out_sl) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "ip": pd.Series([ip] * len(out_a), dtype=object),
@@ -248,28 +251,49 @@ def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int) -> pd.
     )
 
 
-def activations(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Activation batch and last-click steps of every start that can become a burst.
+def chunked(histogram: DataFrame, rule: Rule, chunk: int) -> DataFrame:
+    """Histogram rows keyed by (host, chunk ``g``) so every span of a start in the chunk is present.
 
-    ``histogram`` has ``ip, event_time, batch_id, n``.  Work is grouped by
-    (host, W-bucket of the start); groups with fewer than N clicks in the bucket
-    pair cannot hold a burst and are dropped before any Python runs.
+    A row belongs to its own chunk, and also to the previous one when it lies in
+    the first W ms of its chunk (a span reaches at most W past its start).
+    Chunks with fewer than N clicks cannot hold a burst and are dropped.
     """
     w = rule.window_ms
-    rows = histogram.withColumn("bucket", bucket_start("event_time", w)).withColumn(
-        "g", F.explode(F.array(F.col("bucket"), F.col("bucket") - w))
+    own = bucket_start("event_time", chunk)
+    rows = histogram.withColumn("own", own).withColumn(
+        "g",
+        F.explode(
+            F.when(F.col("event_time") - F.col("own") <= w, F.array(F.col("own"), F.col("own") - chunk)).otherwise(
+                F.array(F.col("own"))
+            )
+        ),
     )
-    group = Window.partitionBy("ip", "g")
-    dense = rows.withColumn("group_clicks", F.sum("n").over(group)).where(
-        F.col("group_clicks") >= rule.min_clicks
+    total = F.sum("n").over(Window.partitionBy("ip", "g"))
+    return rows.withColumn("group_clicks", total).where(F.col("group_clicks") >= rule.min_clicks).drop(
+        "own", "group_clicks"
     )
-    n_min, width = rule.min_clicks, w
+
+
+# Width of the time chunks the pandas steps work on, in spans: wide enough that
+# a group carries real work, narrow enough that a hot host's group stays small.
+CHUNK_SPANS = 6
+
+
+def activations(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Activation batch and last-click steps of every start that can become a burst.
+
+    ``histogram`` has ``ip, event_time, batch_id, n``.  Work is grouped by
+    (host, time chunk of the start); a group holds at most a chunk plus one
+    span of one host's histogram, however hot the host.
+    """
+    n_min, width, chunk = rule.min_clicks, rule.window_ms, CHUNK_SPANS * rule.window_ms
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _activations_of_group(pdf, n_min, width)
+        return _activations_of_group(pdf, n_min, width, chunk)
 
     return (
-        dense.select("ip", "g", "event_time", "batch_id", "n")
+        chunked(histogram, rule, chunk)
+        .select("ip", "g", "event_time", "batch_id", "n")
         .groupBy("ip", "g")
         .applyInPandas(run, ACTIVATION_SCHEMA)
     )

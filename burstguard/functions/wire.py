@@ -28,15 +28,16 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def parsed(value: Column | str = "value") -> Column:
+def parsed(value: Column | str = "value", raw: Column | None = None) -> Column:
     """The message parsed into a variant, or null when it is not one JSON object.
 
     ``try_parse_json`` stops after the first JSON value, so text trailing an
-    object is caught by requiring the trimmed message to end with ``}``.
+    object is caught by requiring the trimmed message to end with ``}``.  Pass
+    ``raw``, an already parsed column, to avoid parsing twice.
     """
     value = F.col(value) if isinstance(value, str) else value
     trimmed = F.trim(value)
-    v = F.try_parse_json(value)
+    v = F.try_parse_json(value) if raw is None else raw
     is_object = (
         trimmed.startswith("{")
         & trimmed.endswith("}")
@@ -69,17 +70,19 @@ def integer_time(v: Column, name: str = "event_time") -> Column:
     )
 
 
-def strict_failure(value_col: str = "value", v_col: str = "v") -> Column:
+def strict_failure(value_col: str = "value", v_col: str = "v", raw_col: str | None = None) -> Column:
     """Why a message fails strict validation, or null when it is valid.
 
-    Expects ``v_col`` to hold :func:`parsed` of ``value_col``.
+    Expects ``v_col`` to hold :func:`parsed` of ``value_col``, and ``raw_col``,
+    when given, the plain ``try_parse_json`` of it.
     """
     value = F.col(value_col)
     v = F.col(v_col)
+    raw = F.try_parse_json(value) if raw_col is None else F.col(raw_col)
     chain = (
         F.when(value.isNull(), F.lit("null message"))
         .when(F.trim(value) == "", F.lit("empty message"))
-        .when(F.try_parse_json(value).isNull(), F.lit("malformed JSON"))
+        .when(raw.isNull(), F.lit("malformed JSON"))
         .when(v.isNull(), F.lit("not a single JSON object"))
     )
     for name in TEXT_FIELDS:

@@ -5,8 +5,8 @@ sets overlap, and bands of minima bring similar documents into common buckets.
 
 Buckets can hold a large part of the corpus, so their pairs are never listed.  First every
 member is compared with one member of its bucket, which settles nearly all groups of
-copies.  Then only members that ended in different components are compared with each
-other, as matrices of signatures.  Each link is confirmed on the full shingle sets.
+copies.  Then only members that ended in different components are compared with the
+others.  Each link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -111,14 +111,24 @@ def _similar_by_signature(pairs: DataFrame, classes: DataFrame, least: float) ->
     return sized.select("u", "v", "minima_u", "minima_v").mapInArrow(compare, "u long, v long")
 
 
-def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
+def _sets(spark: SparkSession, docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (id, shingles) of the documents listed in ``ids`` (id)."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()]), pa.array([shingle_set(text.as_py(), words).tobytes()])], ["id", "shingles"])
 
+    ids = stored(spark, ids.select(F.col("id").alias("doc_id")).distinct(), "linked")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    rows = docs.select("doc_id", whole_text().alias("text")).join(ids, "doc_id", "left_semi")
+    return stored(spark, rows.mapInArrow(make, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+
+
+def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -128,49 +138,63 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: in
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["u", "v"])
 
-    ids = stored(spark, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "linked")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    rows = docs.select("doc_id", whole_text().alias("text")).join(ids, "doc_id", "left_semi")
-    found = stored(spark, rows.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+    found = _sets(spark, docs, pairs.select(F.explode(F.array("u", "v")).alias("id")), words)
     side = lambda name: found.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     both = pairs.join(side("u"), "u").join(side("v"), "v")
     return both.select("u", "v", "shingles_u", "shingles_v").mapInArrow(check, "u long, v long")
 
 
-def _between_components(bands: DataFrame, parts: DataFrame, classes: DataFrame, least: float, size: int = 1024) -> DataFrame:
-    """Pairs (u, v) of one bucket but different components whose signatures are similar.
+def links_between(inner: list[dict], outer: list[dict], percent: int) -> list[tuple[int, int]]:
+    """For each outer document one link, if there is any, to each other component of ``inner``.
 
-    In each bucket all members outside its largest component meet all others.  Members
-    travel in packs of about ``size``; a pack of the ones is compared with a pack of the
-    others as matrices, and only similar pairs leave the task.
+    The shingles of all inner documents are sorted once; those of an outer document are then
+    looked up together, which gives its overlap with every inner document.
+    """
+    sets = [np.frombuffer(m["shingles"], np.uint64) for m in inner]
+    sizes, parts = np.array([len(s) for s in sets]), np.array([m["component"] for m in inner])
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    links = []
+    for member in outer:
+        own = np.frombuffer(member["shingles"], np.uint64)
+        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+        counts = last - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owner[at], minlength=len(sets))
+        linked = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (parts != member["component"]))
+        _, one_each = np.unique(parts[linked], return_index=True)
+        links += [(member["id"], inner[n]["id"]) for n in linked[one_each].tolist()]
+    return links
+
+
+def _links_between_components(spark: SparkSession, docs: DataFrame, bands: DataFrame, parts: DataFrame, words: int, percent: int, size: int = 256) -> DataFrame:
+    """Links (u, v) that join components which share a bucket.
+
+    Buckets with the same largest component form a family.  Its members outside that
+    component are compared with all members on their full sets.  Members travel in packs of
+    about ``size``, once for all their buckets, and at most one link to each other component
+    leaves a comparison.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for inner, outer in zip(batch.column(0), batch.column(1)):
-                a, b = (
-                    [np.array([m[f] for m in pack], np.int64) for f in ("id", "component", "n_shingles")]
-                    + [np.frombuffer(b"".join([m["minima"] for m in pack]), np.uint32).reshape(-1, MINIMA)]
-                    for pack in (inner.as_py(), outer.as_py())
-                )
-                for n in range(len(b[0])):
-                    fits = np.flatnonzero((a[1] != b[1][n]) & (np.minimum(a[2], b[2][n]) >= least * np.maximum(a[2], b[2][n])))
-                    near = fits[(a[3][fits] == b[3][n]).mean(axis=1) >= least - SLACK]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(a[0][near]), pa.array(np.full(len(near), b[0][n]))], ["u", "v"])
+                links = links_between(inner.as_py(), outer.as_py(), percent)
+                yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in links], pa.int64()) for n in (0, 1)], ["u", "v"])
 
     labelled = bands.join(parts, "id")
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("kinds"))
-    members = labelled.join(mixed.where("kinds > 1").drop("kinds"), "bucket").join(classes, "id")
-    packs = members.withColumn("pack", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / size)))
-    pack = F.collect_list(F.struct("id", "component", "n_shingles", "minima"))
-    inner = packs.groupBy("bucket", "pack").agg(pack.alias("inner"))
-    outer = packs.where("component != main").groupBy("bucket", "pack").agg(pack.alias("outer"))
-    meeting = inner.drop("pack").join(outer.drop("pack"), "bucket").select("inner", "outer")
-    found = meeting.mapInArrow(compare, "u long, v long")
-    return found.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("family"), F.count("*").alias("kinds"))
+    members = labelled.join(mixed.where("kinds > 1"), "bucket").select("family", "id", "component").distinct()
+    members = stored(spark, members, "members")
+    count = members.groupBy("family").agg(F.ceil(F.count("*") / size).alias("packs"))
+    dealt = members.join(count, "family").join(_sets(spark, docs, members.select("id"), words), "id")
+    dealt = dealt.withColumn("pack", F.pmod(F.xxhash64("id"), F.col("packs")))
+    pack = F.collect_list(F.struct("id", "component", "shingles"))
+    inner = dealt.groupBy("family", "pack").agg(pack.alias("inner"))
+    outer = dealt.where("component != family").groupBy("family", "pack").agg(pack.alias("outer"))
+    return inner.drop("pack").join(outer.drop("pack"), "family").select("inner", "outer").mapInArrow(compare, "u long, v long")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -198,8 +222,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     nodes = connected_components(spark, links)
     parts = classes.select("id").join(nodes.withColumnRenamed("node", "id"), "id", "left")
     parts = parts.select("id", F.coalesce("component", "id").alias("component"))
-    rest = stored(spark, _between_components(bands, parts, classes, least), "pairs").join(first, ["u", "v"], "left_anti")
-    more = _confirmed(spark, docs, stored(spark, rest, "pairs"), words, percent)
+    more = _links_between_components(spark, docs, bands, parts, words, percent)
     nodes = connected_components(spark, links.unionByName(more))
 
     component = named.select("digest", "id").join(nodes.withColumnRenamed("node", "id"), "id", "left")

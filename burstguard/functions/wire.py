@@ -25,25 +25,25 @@ TEXT_FIELDS = ("type", "ip", "url")
 
 # Variant type names for a JSON integer that fits in a signed 64-bit long.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
-def parsed(value: Column | str = "value", raw: Column | None = None) -> Column:
-    """The message parsed into a variant, or null when it is not one JSON object.
+def parsed(value: Column | str = "value") -> Column:
+    """The message parsed into a variant, or null when it is not exactly one JSON object.
 
-    ``try_parse_json`` stops after the first JSON value, so text trailing an
-    object is caught by requiring the trimmed message to end with ``}``.  Pass
-    ``raw``, an already parsed column, to avoid parsing twice.
+    JSON white space may surround the object, but nothing may follow it.  The parser stops
+    after the first JSON value, so the message is read as the only element of a list with an
+    end mark behind it.  Binding the result in a lambda parses each message once.
     """
     value = F.col(value) if isinstance(value, str) else value
-    trimmed = F.trim(value)
-    v = F.try_parse_json(value) if raw is None else raw
-    is_object = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.schema_of_variant(v).startswith("OBJECT")
-    )
-    return F.when(is_object, v)
+    listed = F.try_parse_json(F.concat(F.lit("[["), value, F.lit('],"end"]')))
+
+    def only_object(v: Column) -> Column:
+        first, second, end = (F.try_variant_get(v, path, "variant") for path in ("$[0][0]", "$[0][1]", "$[1]"))
+        whole = second.isNull() & (F.to_json(end) == '"end"')
+        return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+    return F.get(F.transform(F.array(listed), only_object), F.lit(0))
 
 
 def field(v: Column, name: str) -> Column:

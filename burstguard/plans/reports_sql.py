@@ -51,7 +51,7 @@ SELECT window_start, sum(c)::BIGINT AS clicks, count(*) AS hosts, max(c) AS top_
 FROM per_host GROUP BY window_start"""
 
 EVENT_TYPE_MIX_SQL = "WITH " + TIMED_CLICKS + f"""
-SELECT {HOUR} AS hour_start, lower(trim(type)) AS event_type, count(*) AS clicks,
+SELECT {HOUR} AS hour_start, lower(regexp_replace(type, '\\s+', '', 'g')) AS event_type, count(*) AS clicks,
        count(DISTINCT coalesce(ip, chr(0) || 'null')) AS hosts
 FROM timed GROUP BY ALL"""
 

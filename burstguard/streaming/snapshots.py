@@ -19,6 +19,7 @@ Two detectors use this layout:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,8 +53,10 @@ def newest_snapshot(spark: SparkSession, root: str, epoch: int, schema: T.Struct
     """
     try:
         table = spark.read.schema(schema).parquet(root)
-    except Exception:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     if "epoch" not in table.columns:
         return None
     latest = table.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]

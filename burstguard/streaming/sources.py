@@ -81,12 +81,11 @@ def lenient_click_stream(messages: DataFrame) -> DataFrame:
     ).select("id", "type", "ip", "event_time", "url", "batch_id")
 
 
-def distinct_positions(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def distinct_positions(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message (same partition and offset).
 
-    Copies carry the same broker time, so the deduplication state only has to
-    remember positions within ``delay`` of the newest broker time seen.
+    No watermark limits the state: partitions may lag behind each other by any time, and
+    a first delivery must never be taken for a late one.  The state holds one small entry
+    per position, so keep it in the RocksDB state store for long runs.
     """
-    return messages.withWatermark("kafka_time", delay).dropDuplicatesWithinWatermark(
-        ["kafka_partition", "kafka_offset"]
-    )
+    return messages.dropDuplicates(["kafka_partition", "kafka_offset"])

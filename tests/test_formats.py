@@ -109,3 +109,16 @@ def test_state_decoding_and_round_trip(spark):
             sorted(got[r.ip].recent_clicks),
             got[r.ip].is_bot,
         )
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    good = '{"type":"click","ip":"1","event_time":"5","url":"u"}'
+    texts = {good: True, f" \t\n{good}\r\n": True, good + good: False, good + " junk}": False, good + "}": False, f"{good},{good}": False, f"[{good}]": False, "": False, "{}": True, "7": False}
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    found = {r.value: r.ok for r in df.select("value", wire.parsed("value").isNotNull().alias("ok")).collect()}
+    assert found == texts
+
+
+def test_event_time_text_has_nothing_after_its_digits(spark):
+    df = spark.createDataFrame([('{"event_time":"5\\n"}',), ('{"event_time":"-5"}',)], "value string")
+    assert [r[0] for r in df.select(wire.integer_time(wire.parsed("value"))).collect()] == [None, -5]

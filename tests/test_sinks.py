@@ -34,3 +34,25 @@ def test_state_snapshot_rerun_is_stable(spark, odd):
     b = rows(state_table.upsert_host_states(spark, odd, base + "/b"))
     assert a == b
     assert len({ip for ip, _ in a}) == len(a)
+
+
+def test_upsert_keeps_rows_of_a_filled_target(spark, odd):
+    target = tempfile.mkdtemp(prefix="upsert-test-") + "/labels"
+    old = spark.createDataFrame([("kept", "click", "1", 5, "u", 1, False)], sinks.LABELLED_SCHEMA)
+    old.write.parquet(target + "/version=0")
+    merged = sinks.upsert_labelled_clicks(spark, odd, target)
+    assert merged.where("id = 'kept'").count() == 1
+    assert rows(sinks.upsert_labelled_clicks(spark, odd, target)) == rows(merged)
+
+
+def test_merge_keeps_the_copy_of_the_later_batch(spark):
+    late = spark.createDataFrame([("a", "click", "1", 5, "u", 9, True)], sinks.LABELLED_SCHEMA)
+    early = spark.createDataFrame([("a", "click", "1", 5, "u", 2, False)], sinks.LABELLED_SCHEMA)
+    assert [r.batch_id for r in sinks.merge_by_id(late, early).collect()] == [9]
+
+
+def test_restart_commits_after_its_labels_are_written(spark, small):
+    commits = tempfile.mkdtemp(prefix="commits-test-") + "/commits"
+    labels = sinks.restart_from_commits(spark, small, commits)
+    after = {r.kafka_partition: r.committed_offset for r in sinks.committed_after_restart(spark, commits).where("group_id = 'detector-stateful'").collect()}
+    assert labels.count() and all(r.kafka_offset < after[r.kafka_partition] for r in labels.collect())

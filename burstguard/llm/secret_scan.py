@@ -24,6 +24,7 @@ RULES = {
 SHORTEST_VALUE = 6  # of an assignment
 LONG_STRING = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+RARE = 0.1  # count given to pairs that ordinary strings never showed
 LEAST_RATIO = 12.0  # log-likelihood ratio from which a string counts as random
 SPAN = "array<struct<start:long,kind:int,end:long,value:string>>"
 
@@ -65,8 +66,9 @@ def _place(char: Column) -> Column:
 def markov_ratios(found: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary.
 
-    Learned from all strings in ``found``.  Add-one smoothing makes both models uniform
-    where nothing was seen.  The table has one entry per pair of the alphabet.
+    Learned from all strings in ``found``.  Random strings can come from any alphabet, so
+    their model gives half its weight to all characters alike.  Where nothing was seen, both
+    models are uniform.  The table has one entry per pair of the alphabet.
     """
     size = len(ALPHABET) + 1
     texts = found.select(F.explode(F.concat("rules", "strings")).alias("s")).groupBy((F.col("s.kind") < len(RULES)).alias("random"), F.col("s.value").alias("value")).count()
@@ -75,11 +77,12 @@ def markov_ratios(found: DataFrame) -> list[float]:
     seen = {(r["random"], r["pair"]): r["count"] for r in at.select("random", pair.alias("pair")).groupBy("random", "pair").count().collect()}
     ratios = []
     for first in range(size):
-        logs = []
-        for random in (True, False):
-            counts = [seen.get((random, first * size + second), 0) + 1 for second in range(size)]
-            logs.append([math.log(c / sum(counts)) for c in counts])
-        ratios.extend(a - b for a, b in zip(*logs))
+        random, ordinary = ([seen.get((kind, first * size + second), 0) for second in range(size)] for kind in (True, False))
+        ordinary = [max(0, count - 1) for count in ordinary]  # one string alone is no habit
+        for second in range(size):
+            by_chance = (0.5 + 0.5 * random[second] / sum(random) * size if any(random) else 1) / size
+            by_habit = (ordinary[second] + RARE) / (sum(ordinary) + RARE * size)
+            ratios.append(math.log(by_chance / by_habit))
     return ratios
 
 

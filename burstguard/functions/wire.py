@@ -17,6 +17,8 @@ Two parsers exist, as in the detectors that use them:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,17 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parsed(value: Column | str = "value") -> Column:
     """The message parsed into a variant, or null when it is not exactly one JSON object.
 
     JSON white space may surround the object, but nothing may follow it.  The parser stops
     after the first JSON value, so the message is read as the only element of a list with an
-    end mark behind it.  Binding the result in a lambda parses each message once.
+    end mark behind it.
     """
     value = F.col(value) if isinstance(value, str) else value
     listed = F.try_parse_json(F.concat(F.lit("[["), value, F.lit('],"end"]')))
@@ -43,7 +50,7 @@ def parsed(value: Column | str = "value") -> Column:
         whole = second.isNull() & (F.to_json(end) == '"end"')
         return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
-    return F.get(F.transform(F.array(listed), only_object), F.lit(0))
+    return bound(listed, only_object)
 
 
 def field(v: Column, name: str) -> Column:
@@ -70,19 +77,17 @@ def integer_time(v: Column, name: str = "event_time") -> Column:
     )
 
 
-def strict_failure(value_col: str = "value", v_col: str = "v", raw_col: str | None = None) -> Column:
+def strict_failure(value: Column | str = "value", v: Column | str = "v") -> Column:
     """Why a message fails strict validation, or null when it is valid.
 
-    Expects ``v_col`` to hold :func:`parsed` of ``value_col``, and ``raw_col``,
-    when given, the plain ``try_parse_json`` of it.
+    ``v`` is :func:`parsed` of ``value``; only text that is no object is parsed again.
     """
-    value = F.col(value_col)
-    v = F.col(v_col)
-    raw = F.try_parse_json(value) if raw_col is None else F.col(raw_col)
+    value = F.col(value) if isinstance(value, str) else value
+    v = F.col(v) if isinstance(v, str) else v
     chain = (
         F.when(value.isNull(), F.lit("null message"))
         .when(F.trim(value) == "", F.lit("empty message"))
-        .when(raw.isNull(), F.lit("malformed JSON"))
+        .when(v.isNull() & F.try_parse_json(value).isNull(), F.lit("malformed JSON"))
         .when(v.isNull(), F.lit("not a single JSON object"))
     )
     for name in TEXT_FIELDS:
@@ -107,16 +112,53 @@ def strict_fields(v: Column) -> list[Column]:
     ]
 
 
-def lenient_fields(v: Column) -> list[Column]:
+def checked_click(value: str = "value") -> Column:
+    """A message parsed once into a struct of its typed click fields.
+
+    ``failure`` says why the message is invalid (null when it is valid), and
+    ``original_message`` keeps the text of an invalid one.
+    """
+    text = F.col(value)
+
+    def fields(v: Column) -> Column:
+        def with_failure(failure: Column) -> Column:
+            original = F.when(failure.isNotNull(), text).alias("original_message")
+            return F.struct(failure.alias("failure"), *strict_fields(v), original)
+
+        return bound(strict_failure(text, v), with_failure)
+
+    return bound(parsed(text), fields)
+
+
+def literal_text(value: Column, v: Column, name: str) -> Column:
+    """A field as it is written in the message: a string's content, a number's own digits.
+
+    The variant keeps a number's value but not its spelling (``1.50``, ``1e3``), so that is
+    looked up in the text, next to the field's name.
+    """
+    text = field_text(v, name)
+    written = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'))
+    same = F.filter(written, lambda digits: digits.try_cast("double") == text.try_cast("double"))
+    return F.when(field_type(v, name).rlike("INT|DECIMAL|DOUBLE"), F.coalesce(F.get(same, F.lit(0)), text)).otherwise(text)
+
+
+def lenient_fields(v: Column, value: Column | str = "value") -> list[Column]:
     """Click fields from any JSON object, missing or mistyped ones as null."""
+    value = F.col(value) if isinstance(value, str) else value
     return [
-        field_text(v, "type").alias("type"),
-        field_text(v, "ip").alias("ip"),
+        literal_text(value, v, "type").alias("type"),
+        literal_text(value, v, "ip").alias("ip"),
         integer_time(v).alias("event_time"),
-        field_text(v, "url").alias("url"),
+        literal_text(value, v, "url").alias("url"),
     ]
 
 
+def lenient_click(value: str = "value") -> Column:
+    """A message parsed once into a struct of its click fields, null when it is no JSON object."""
+    text = F.col(value)
+    return bound(parsed(text), lambda v: F.when(v.isNotNull(), F.struct(*lenient_fields(v, text))))
+
+
 def encode_click(
     type_col: str = "type", ip_col: str = "ip", time_col: str = "event_time", url_col: str = "url"
 ) -> Column:

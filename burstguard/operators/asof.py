@@ -78,7 +78,7 @@ def activation_times(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFra
 
 
 def asof_verdicts(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """``ip, event_time, is_bot, detection_time`` for every distinct (host, click time)."""
+    """``ip, event_time, n, is_bot, detection_time`` for every distinct (host, click time)."""
     r = rule.retention_ms
     histogram = click_histogram(clicks)
     acts = activation_times(histogram, rule)
@@ -87,6 +87,7 @@ def asof_verdicts(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         "ip",
         F.col("tau").alias("at"),
         F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("n"),
         F.struct(F.col("start"), F.col("span_last")).alias("burst"),
     )
     if r > 0:
@@ -99,6 +100,7 @@ def asof_verdicts(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         "ip",
         F.col("event_time").alias("at"),
         F.lit(1).alias("kind"),
+        "n",
         F.lit(None).cast("struct<start:bigint,span_last:bigint>").alias("burst"),
     ).withColumn("chunk", chunk)
     upto = (
@@ -116,7 +118,7 @@ def asof_verdicts(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     last = F.when(t <= start + rule.window_ms, t).otherwise(F.col("best.span_last"))
     is_bot = F.coalesce((start >= t - r) & (last > t - r), F.lit(False))
     return scored.select(
-        "ip", t.alias("event_time"), is_bot.alias("is_bot"), F.when(is_bot, last).alias("detection_time")
+        "ip", t.alias("event_time"), "n", is_bot.alias("is_bot"), F.when(is_bot, last).alias("detection_time")
     )
 
 

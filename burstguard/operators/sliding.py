@@ -22,11 +22,11 @@ How the work is laid out for scale:
 
 Arrival batches.  The streaming detectors decide once per (host, micro-batch)
 over the clicks received so far, and clicks arrive out of event-time order.
-:func:`batch_verdicts` reproduces those decisions in one batch job: each start
-``a`` gets an *activation batch*, the first batch by which ``a`` itself and at
-least N clicks of its span have arrived.  The latest start active after batch
-``b`` is then a running maximum over the host's batches, and it is a burst
-inside the retention period exactly when it is ``>= L_b - R``.
+:func:`batch_verdicts` reproduces those decisions in one batch job: a start
+``a`` counts from the first batch by which ``a`` itself and at least N clicks of
+its span have arrived.  The latest such start after batch ``b`` is then a running
+maximum over the host's batches, and it is a burst inside the retention period
+exactly when it is ``>= L_b - R``.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from burstguard.rule import DEFAULT_RULE, Rule
 
@@ -97,6 +96,25 @@ def span_counts(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     )
 
 
+def burst_membership(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """``ip, event_time, n, in_burst``: whether a host's time lies in any of its bursts.
+
+    A time is inside a burst when one starts at most W ms before it.  Each row is copied
+    into its own W-wide bucket and the next one, where that start would be looked for.
+    """
+    w = rule.window_ms
+    rows = span_counts(histogram, rule).withColumn("bucket", bucket_start("event_time", w)).withColumn(
+        "g", F.explode(F.array(F.col("bucket"), F.col("bucket") + w))
+    )
+    reach = Window.partitionBy("ip", "g").orderBy("event_time").rangeBetween(-w, 0)
+    in_burst = F.max(F.col("span_count") >= rule.min_clicks).over(reach)
+    return (
+        rows.select("ip", "event_time", "n", "bucket", "g", in_burst.alias("in_burst"))
+        .where(F.col("g") == F.col("bucket"))
+        .drop("g", "bucket")
+    )
+
+
 def latest_burst(spans: DataFrame, min_clicks: int) -> Column:
     """Aggregate: ``struct(start, last)`` of the latest start with ``>= min_clicks`` in its span."""
     return F.max(
@@ -149,30 +167,16 @@ def expand_times(times_with_counts: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Verdicts per arrival batch
 
-ACTIVATION_SCHEMA = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("a", T.LongType()),
-        T.StructField("act", T.LongType()),
-        T.StructField("step_batch", T.LongType()),
-        T.StructField("step_last", T.LongType()),
-    ]
-)
-
-# Up to this many distinct batches in a bucket pair, activation is computed with one
-# vectorised pass per batch; beyond it, start by start.
-_VECTOR_BATCHES = 64
+BURST_STEP_SCHEMA = "ip string, batch_id bigint, start bigint, last bigint"
 
 
-def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int, chunk: int) -> pd.DataFrame:
-    """Activation batches of the starts in one (host, chunk) group.
+def _burst_steps_of_group(pdf: pd.DataFrame, min_clicks: int, width: int, chunk: int) -> pd.DataFrame:
+    """The latest burst known after each batch in one (host, chunk) group.
 
     The group holds the histogram rows of the chunk ``[g, g + chunk)`` and of
-    the first ``W`` ms after it.  For each distinct start time ``a`` in the
-    chunk whose span can reach ``min_clicks``, ``act`` is the first batch by
-    which ``a`` and at least ``min_clicks`` clicks of ``[a, a + W]`` have
-    arrived.  The rows ``(step_batch, step_last)`` give the span's last arrived
-    click as it grows with later batches, from ``act`` on.
+    the first ``W`` ms after it.  A start in the chunk counts from the first batch
+    by which it and at least ``min_clicks`` clicks of its span have arrived.  Gives
+    one row per batch with such a start: the latest one and its span's last click.
     """
     t = pdf["event_time"].to_numpy(np.int64)
     b = pdf["batch_id"].to_numpy(np.int64)
@@ -180,75 +184,19 @@ def _activations_of_group(pdf: pd.DataFrame, min_clicks: int, width: int, chunk:
     order = np.lexsort((b, t))
     t, b, n = t[order], b[order], n[order]
     g = int(pdf["g"].iloc[0])
-    ip = pdf["ip"].iloc[0]
     starts = np.unique(t[(t >= g) & (t < g + chunk)])
     lo = np.searchsorted(t, starts, "left")
     hi = np.searchsorted(t, starts + width, "right")
-    csum = np.concatenate(([0], np.cumsum(n)))
-    keep = (csum[hi] - csum[lo]) >= min_clicks
-    starts, lo, hi = starts[keep], lo[keep], hi[keep]
-    out_a: list[int] = []
-    out_act: list[int] = []
-    out_sb: list[int] = []
-    out_sl: list[int] = []
-    if len(starts) == 0:
-        return _activation_frame(ip, out_a, out_act, out_sb, out_sl)
-    # rows are sorted by (time, batch), so the first row at a start time carries
-    # the earliest batch in which that start arrived
-    first_batch = b[lo]
-    batches = np.unique(b)
-    never = np.iinfo(np.int64).max
-    if len(batches) <= _VECTOR_BATCHES:
-        idx = np.arange(len(t))
-        act = np.full(len(starts), never, dtype=np.int64)
-        lasts = np.empty((len(batches), len(starts)), dtype=np.int64)
-        for j, beta in enumerate(batches):
-            mask = b <= beta
-            c = np.concatenate(([0], np.cumsum(n * mask)))
-            newly = (act == never) & ((c[hi] - c[lo]) >= min_clicks)
-            act[newly] = beta
-            last_idx = np.maximum.accumulate(np.where(mask, idx, -1))[hi - 1]
-            lasts[j] = np.where(last_idx >= lo, t[np.maximum(last_idx, 0)], np.iinfo(np.int64).min)
-        act = np.maximum(act, first_batch)
-        valid = batches[:, None] >= act[None, :]
-        masked = np.where(valid, lasts, np.iinfo(np.int64).min)
-        running = np.maximum.accumulate(masked, axis=0)
-        before = np.vstack([np.full((1, len(starts)), np.iinfo(np.int64).min), running[:-1]])
-        jj, ss = np.nonzero(valid & (running > before))
-        out_a, out_act = starts[ss].tolist(), act[ss].tolist()
-        out_sb, out_sl = batches[jj].tolist(), running[jj, ss].tolist()
-    else:
-        for s in range(len(starts)):
-            sb = b[lo[s] : hi[s]]
-            st = t[lo[s] : hi[s]]
-            sn = n[lo[s] : hi[s]]
-            order = np.argsort(sb, kind="mergesort")
-            sb, st, sn = sb[order], st[order], sn[order]
-            reach = int(np.searchsorted(np.cumsum(sn), min_clicks, "left"))
-            a_act = max(int(sb[reach]), int(first_batch[s]))
-            running = np.maximum.accumulate(st)
-            prev = None
-            for beta in np.unique(sb[sb >= a_act]):
-                pos = np.searchsorted(sb, beta, "right") - 1
-                if prev is None or running[pos] > prev:
-                    prev = int(running[pos])
-                    out_a.append(int(starts[s]))
-                    out_act.append(a_act)
-                    out_sb.append(int(beta))
-                    out_sl.append(prev)
-    return _activation_frame(ip, out_a, out_act, out_sb, out_sl)
-
-
-def _activation_frame(ip, out_a, out_act, out_sb, out_sl) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "ip": pd.Series([ip] * len(out_a), dtype=object),
-            "a": np.asarray(out_a, dtype=np.int64),
-            "act": np.asarray(out_act, dtype=np.int64),
-            "step_batch": np.asarray(out_sb, dtype=np.int64),
-            "step_last": np.asarray(out_sl, dtype=np.int64),
-        }
-    )
+    steps = []
+    for batch in np.unique(b):
+        arrived = b <= batch
+        total = np.concatenate(([0], np.cumsum(n * arrived)))
+        # rows are sorted by (time, batch), so b[lo] is the batch that brought the start
+        active = np.flatnonzero((b[lo] <= batch) & (total[hi] - total[lo] >= min_clicks))
+        if len(active):
+            span = slice(lo[active[-1]], hi[active[-1]])
+            steps.append((pdf["ip"].iloc[0], batch, starts[active[-1]], t[span][arrived[span]][-1]))
+    return pd.DataFrame(steps, columns=["ip", "batch_id", "start", "last"])
 
 
 def chunked(histogram: DataFrame, rule: Rule, chunk: int) -> DataFrame:
@@ -279,8 +227,8 @@ def chunked(histogram: DataFrame, rule: Rule, chunk: int) -> DataFrame:
 CHUNK_SPANS = 6
 
 
-def activations(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Activation batch and last-click steps of every start that can become a burst.
+def burst_steps(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """``ip, batch_id, start, last``: the latest burst of each time chunk as it grows with the batches.
 
     ``histogram`` has ``ip, event_time, batch_id, n``.  Work is grouped by
     (host, time chunk of the start); a group holds at most a chunk plus one
@@ -289,13 +237,13 @@ def activations(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     n_min, width, chunk = rule.min_clicks, rule.window_ms, CHUNK_SPANS * rule.window_ms
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _activations_of_group(pdf, n_min, width, chunk)
+        return _burst_steps_of_group(pdf, n_min, width, chunk)
 
     return (
         chunked(histogram, rule, chunk)
         .select("ip", "g", "event_time", "batch_id", "n")
         .groupBy("ip", "g")
-        .applyInPandas(run, ACTIVATION_SCHEMA)
+        .applyInPandas(run, BURST_STEP_SCHEMA)
     )
 
 
@@ -303,49 +251,26 @@ def batch_verdicts(histogram: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame
     """The sliding verdict of every host after every batch in which it has clicks.
 
     ``histogram`` has ``ip, event_time, batch_id, n``.  Returns
-    ``ip, batch_id, last_seen, is_bot, detection_time``.
+    ``ip, batch_id, last_seen, is_bot, detection_time``.  A later start wins and the
+    last click of a start only grows, so a running maximum of (start, last click)
+    over the host's batches is its latest burst after each of them.
     """
-    acts = activations(histogram, rule)
-    per_batch = histogram.groupBy("ip", "batch_id").agg(F.max("event_time").alias("batch_max"))
-    newly_active = (
-        acts.select("ip", "a", "act").distinct().groupBy("ip", "act").agg(F.max("a").alias("a_new"))
-    )
-    per = per_batch.join(newly_active, on_host(per_batch, newly_active) & (per_batch["batch_id"] == newly_active["act"]), "left").select(
-        per_batch["ip"], per_batch["batch_id"], per_batch["batch_max"], newly_active["a_new"]
+    seen = histogram.select(
+        "ip", "batch_id", "event_time", F.lit(None).cast("struct<start: bigint, last: bigint>").alias("burst")
     )
-    so_far = Window.partitionBy("ip").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per = per.select(
-        "ip",
-        "batch_id",
-        F.max("batch_max").over(so_far).alias("last_seen"),
-        F.max("a_new").over(so_far).alias("start"),
+    bursts = burst_steps(histogram, rule).select(
+        "ip", "batch_id", F.lit(None).cast("bigint").alias("event_time"), F.struct("start", "last").alias("burst")
     )
-    live = per.where(F.col("start") >= F.col("last_seen") - rule.retention_ms)
-    steps = acts.select(
-        F.col("ip").alias("s_ip"),
-        F.col("a").alias("s_start"),
-        F.col("step_batch").alias("s_batch"),
-        F.col("step_last").alias("s_last"),
+    per_batch = seen.unionByName(bursts).groupBy("ip", "batch_id").agg(
+        F.max("event_time").alias("last_seen"), F.max("burst").alias("burst")
     )
-    last = (
-        live.join(
-            steps,
-            F.col("ip").eqNullSafe(F.col("s_ip"))
-            & (F.col("start") == F.col("s_start"))
-            & (F.col("s_batch") <= F.col("batch_id")),
-            "inner",
-        )
-        .groupBy("ip", "batch_id")
-        .agg(F.max("s_last").alias("burst_last"))
-        .withColumnRenamed("ip", "l_ip")
-        .withColumnRenamed("batch_id", "l_batch")
+    so_far = Window.partitionBy("ip").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_batch.select(
+        "ip", "batch_id", F.max("last_seen").over(so_far).alias("last_seen"), F.max("burst").over(so_far).alias("burst")
     )
-    out = per.join(
-        last, F.col("ip").eqNullSafe(F.col("l_ip")) & (F.col("batch_id") == F.col("l_batch")), "left"
-    ).select("ip", "batch_id", "last_seen", "burst_last")
-    is_bot = F.coalesce(F.col("burst_last") > F.col("last_seen") - rule.retention_ms, F.lit(False))
-    return out.select(
-        "ip", "batch_id", "last_seen", is_bot.alias("is_bot"), F.when(is_bot, F.col("burst_last")).alias("detection_time")
+    is_bot, detection_time = verdict_columns(F.col("last_seen"), F.col("burst"), rule)
+    return running.select(
+        "ip", "batch_id", "last_seen", is_bot.alias("is_bot"), detection_time.alias("detection_time")
     )
 
 

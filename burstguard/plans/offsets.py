@@ -72,7 +72,5 @@ def unconsumed(msgs: DataFrame, commits: DataFrame, group: str) -> DataFrame:
 
 def messages_after_commit(spark: SparkSession, folder: str, group: str = STATE_TABLE_GROUP) -> DataFrame:
     """The messages a consumer group has not consumed yet."""
-    msgs = distinct_messages(read_click_messages(spark, folder))
-    return unconsumed(msgs, read_consumer_offsets(spark, folder), group).select(
-        "kafka_partition", "kafka_offset", "kafka_time", "value"
-    )
+    pending = unconsumed(read_click_messages(spark, folder), read_consumer_offsets(spark, folder), group)
+    return distinct_messages(pending).select("kafka_partition", "kafka_offset", "kafka_time", "value")

@@ -21,7 +21,6 @@ from burstguard.rule import DEFAULT_RULE, Rule
 from burstguard.session import scratch_path
 from burstguard.sources.tables import (
     CONSUMER_OFFSETS_SCHEMA,
-    distinct_messages,
     read_click_log,
     read_click_messages,
     read_consumer_offsets,
@@ -98,9 +97,8 @@ def restart_from_commits(
     the next offset of every partition it read to a new commit-log snapshot.  The labels
     are written first, so a failure in between repeats messages but loses none.
     """
-    msgs = distinct_messages(read_click_messages(spark, folder))
     commits = read_consumer_offsets(spark, folder)
-    pending = unconsumed(msgs, commits, group)
+    pending = unconsumed(read_click_messages(spark, folder), commits, group)
     clicks = ingest.strict_clicks(pending).withColumn("batch_id", arrival_batch())
     labels = sliding.sliding_labels(clicks, rule).select("kafka_partition", "kafka_offset", "type", "ip", "event_time", "url", "is_bot")
     labels_path = scratch_path(spark, "restarted-labels")

@@ -1,8 +1,8 @@
 """Streaming validation: valid clicks onward, invalid messages to a quarantine.
 
-Each micro-batch writes its valid clicks and its rejects into folders named by
-the epoch, overwritten as a whole, so a retried micro-batch cannot duplicate
-rows; redelivered copies of a message are dropped before validation.
+Redelivered copies of a message are dropped.  The detectors run
+:func:`start_reject_stream` beside their label stream over the same messages, so
+that labels and rejects together account for every message.
 """
 
 from __future__ import annotations
@@ -12,38 +12,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstguard.functions import wire
-from burstguard.streaming.snapshots import epoch_folder
-from burstguard.streaming.sources import arrival_batch, distinct_positions
-
-
-def split_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clicks, rejects)`` of one micro-batch of messages."""
-    parsed = batch.withColumn("v", wire.parsed("value")).withColumn("failure", wire.strict_failure("value", "v"))
-    clicks = parsed.where(F.col("failure").isNull()).select(
-        "kafka_partition",
-        "kafka_offset",
-        wire.position_id().alias("id"),
-        *wire.strict_fields(F.col("v")),
-        arrival_batch().alias("batch_id"),
-    )
-    rejects = parsed.where(F.col("failure").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.col("value").alias("original_message"), F.col("failure").alias("reason")
-    )
-    return clicks, rejects
+from burstguard.streaming.snapshots import epoch_folder, start_batches
+from burstguard.streaming.sources import CLICK_COLUMNS, arrival_batch, checked_stream, rejected_stream
+
 
+def start_quarantine_stream(
+    messages: DataFrame, clicks_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Validate a message stream; write clicks and rejects into one folder per micro-batch.
 
-def start_quarantine_stream(messages: DataFrame, clicks_root: str, quarantine_root: str, checkpoint: str) -> StreamingQuery:
-    """Validate a message stream; write clicks and rejects per epoch."""
+    A retried micro-batch overwrites its folders as a whole, so it cannot duplicate rows.
+    """
 
     def process(batch: DataFrame, epoch: int) -> None:
-        clicks, rejects = split_messages(batch)
+        position = ["kafka_partition", "kafka_offset"]
+        clicks = batch.where(F.col("click.failure").isNull()).select(
+            *position,
+            wire.position_id().alias("id"),
+            *[F.col(f"click.{c}") for c in CLICK_COLUMNS],
+            arrival_batch().alias("batch_id"),
+        )
+        rejects = batch.where(F.col("click.failure").isNotNull()).select(
+            *position, "click.original_message", F.col("click.failure").alias("reason")
+        )
         clicks.write.mode("overwrite").parquet(epoch_folder(clicks_root, epoch))
         rejects.write.mode("overwrite").parquet(epoch_folder(quarantine_root, epoch))
 
-    return (
-        distinct_positions(messages)
-        .writeStream.foreachBatch(process)
+    return start_batches(checked_stream(messages), process, checkpoint, available_now)
+
+
+def start_reject_stream(
+    messages: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write the invalid messages of a stream, once each, with position, text and reason."""
+    writer = (
+        rejected_stream(messages)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -37,24 +37,12 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-LABEL_FIELDS = [
-    T.StructField("id", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("ip", T.StringType()),
-    T.StructField("event_time", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
+VERDICT_FIELDS = [
+    T.StructField("is_bot", T.BooleanType()),
+    T.StructField("detection_time", T.LongType()),
+    T.StructField("changed", T.BooleanType()),
 ]
 
-LABELLED_SCHEMA = T.StructType(
-    LABEL_FIELDS
-    + [
-        T.StructField("is_bot", T.BooleanType()),
-        T.StructField("detection_time", T.LongType()),
-        T.StructField("changed", T.BooleanType()),
-    ]
-)
-
 
 def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, bool, int | None]:
     """Retention and detection over one host's click histogram (times ascending, distinct).
@@ -84,22 +72,16 @@ def _merge(times: np.ndarray, counts: np.ndarray, new_times: np.ndarray) -> tupl
     return uniq, np.bincount(inverse, weights=all_counts).astype(np.int64)
 
 
-def label_host(
-    key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Rule = DEFAULT_RULE, one_per_id: bool = False
-) -> Iterator[pd.DataFrame]:
+def label_host(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Rule = DEFAULT_RULE) -> Iterator[pd.DataFrame]:
     """State function: label one host's clicks of a micro-batch, batch by batch.
 
     All of the host's rows of the micro-batch are read before any is labelled,
-    since the verdict covers the whole arrival batch.  With ``one_per_id``,
-    rows repeating an id within the micro-batch (a message delivered twice at
-    the same log position) count once.
+    since the verdict covers the whole arrival batch.
     """
     frames = [pdf for pdf in pdfs if len(pdf)]
     if not frames:
         return
     clicks = pd.concat(frames, ignore_index=True)
-    if one_per_id:
-        clicks = clicks.drop_duplicates(subset=["id"], ignore_index=True)
     if state.exists:
         saved = state.get
         times = np.asarray(saved[0], dtype=np.int64)
@@ -125,27 +107,25 @@ def label_host(
         changed[rows] = flag != was_bot
         was_bot, was_detection = flag, det
     state.update((times.tolist(), counts.tolist(), was_bot, was_detection))
-    out = clicks[[f.name for f in LABEL_FIELDS]].copy()
-    out["is_bot"] = is_bot
-    out["detection_time"] = pd.array(detection, dtype="Int64")
-    out["changed"] = changed
-    yield out
+    yield clicks.assign(is_bot=is_bot, detection_time=pd.array(detection, dtype="Int64"), changed=changed)
 
 
-def label_stream(clicks: DataFrame, rule: Rule = DEFAULT_RULE, one_per_id: bool = False) -> DataFrame:
+def label_stream(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Streaming labels: every timed click with its host's verdict after its arrival batch.
 
-    ``clicks`` is a streaming DataFrame with the click log's columns.  Adds
+    ``clicks`` is a streaming DataFrame with at least ``ip``, ``event_time`` and
+    ``batch_id``; all of its columns are kept.  Adds
     ``is_bot``, ``detection_time`` and ``changed`` (the verdict differs from the
     host's previous one).
     """
-    timed = clicks.where(clicks["event_time"].isNotNull()).select(*[f.name for f in LABEL_FIELDS])
+    timed = clicks.where(clicks["event_time"].isNotNull())
+    labelled = T.StructType(timed.schema.fields + VERDICT_FIELDS)
 
     def fn(key, pdfs, state):
-        return label_host(key, pdfs, state, rule, one_per_id)
+        return label_host(key, pdfs, state, rule)
 
     return timed.groupBy("ip").applyInPandasWithState(
-        fn, LABELLED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        fn, labelled, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -155,7 +135,6 @@ def start_label_stream(
     checkpoint: str,
     rule: Rule = DEFAULT_RULE,
     available_now: bool = True,
-    one_per_id: bool = False,
 ) -> StreamingQuery:
     """Run the sliding detector into a parquet sink, exactly once per micro-batch.
 
@@ -163,7 +142,7 @@ def start_label_stream(
     the checkpoint, so a retried or restarted micro-batch is never duplicated.
     """
     writer = (
-        label_stream(clicks, rule, one_per_id)
+        label_stream(clicks, rule)
         .writeStream.format("parquet")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint)

@@ -19,6 +19,8 @@ Two detectors use this layout:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from burstguard.operators import sliding, tumbling
+from burstguard.plans.state_table import hosts_of, stored_times_of, upserted_table
 from burstguard.rule import DEFAULT_RULE, Rule
 from burstguard.sources.tables import HOST_STATES_SCHEMA, read_state_snapshot
 
@@ -48,9 +51,15 @@ def epoch_folder(root: str, epoch: int) -> str:
 def newest_snapshot(spark: SparkSession, root: str, epoch: int, schema: T.StructType) -> DataFrame | None:
     """The newest complete snapshot under ``root`` written by an epoch before ``epoch``.
 
-    Snapshots are folders ``epoch=N``; a folder only appears once its write
-    committed, so any folder found is complete.
+    Snapshots are folders ``epoch=N``; a stream only goes on to the next epoch once
+    the write of the one before is complete.  That one is looked up directly; all
+    are listed only where it is missing, as when the caller asks for the newest of all.
     """
+    try:
+        return spark.read.schema(schema).parquet(epoch_folder(root, epoch - 1))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
     try:
         table = spark.read.schema(schema).parquet(root)
     except AnalysisException as exc:
@@ -164,14 +173,31 @@ def tumbling_micro_batch(
 
 def open_buckets(state: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Buckets of a state snapshot whose end the watermark has not passed yet."""
-    mark = F.max("seen_max").over(Window.partitionBy()) - rule.watermark_ms
-    return (
-        state.withColumn("mark", mark)
-        .where(F.col("window_start").isNotNull() & (F.col("window_start") + rule.window_ms > F.col("mark")))
-        .select("ip", "window_start", "n_clicks", "last_click")
+    mark = state.select((F.max("seen_max") - rule.watermark_ms).alias("mark")).scalar()
+    return state.where(F.col("window_start") + rule.window_ms > mark).select(
+        "ip", "window_start", "n_clicks", "last_click"
     )
 
 
+def start_batches(
+    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Run ``process(batch, epoch)`` for every micro-batch, reading its source only once.
+
+    With ``available_now`` the stream stops after the rows present at its start.
+    """
+
+    def once(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        try:
+            process(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_tumbling_stream(
     clicks: DataFrame,
     sink_root: str,
@@ -180,6 +206,7 @@ def start_tumbling_stream(
     rule: Rule = DEFAULT_RULE,
     monitor_root: str | None = None,
     closed_root: str | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Run the tumbling detector; labels go to ``sink_root/epoch=N`` folders.
 
@@ -198,12 +225,7 @@ def start_tumbling_stream(
             closed.write.mode("overwrite").parquet(epoch_folder(closed_root, epoch))
         new_state.write.mode("overwrite").parquet(epoch_folder(state_root, epoch))
 
-    return (
-        clicks.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_batches(clicks, process, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -214,32 +236,53 @@ def state_table_micro_batch(
     clicks: DataFrame, table: DataFrame, rule: Rule = DEFAULT_RULE
 ) -> tuple[DataFrame, DataFrame]:
     """Label one micro-batch from the host state table; return ``(labels, new_table)``."""
-    from burstguard.plans.state_table import stored_click_times, upserted_table
-
-    labels = sliding.sliding_labels(clicks, rule, seed=stored_click_times(table))
+    labels = sliding.sliding_labels(clicks, rule, seed=stored_times_of(hosts_of(clicks), table))
     new_table = upserted_table(clicks, table, rule)
     return labels, new_table
 
 
+def read_host_table(
+    spark: SparkSession, initial_table: DataFrame, table_root: str, epoch: int
+) -> DataFrame:
+    """The host state table as the epochs before ``epoch`` left it, clicks without an ip included."""
+    table = newest_snapshot(spark, table_root, epoch, HOST_STATES_SCHEMA)
+    unnamed = newest_snapshot(spark, unnamed_host_root(table_root), epoch, HOST_STATES_SCHEMA)
+    table = initial_table if table is None else table.select("ip", "state_json")
+    return table if unnamed is None else table.unionByName(unnamed.select("ip", "state_json"))
+
+
+def unnamed_host_root(table_root: str) -> str:
+    """Where the state of the clicks without an ip is kept; the shared table is keyed by ip."""
+    return f"{table_root}-without-ip"
+
+
+def write_host_table(table: DataFrame, table_root: str, epoch: int) -> None:
+    """Write a micro-batch's complete table: hosts with an ip, and the one without beside them."""
+    table.persist()
+    unnamed = F.col("ip").isNull()
+    table.where(unnamed).write.mode("overwrite").parquet(epoch_folder(unnamed_host_root(table_root), epoch))
+    table.where(~unnamed).write.mode("overwrite").parquet(epoch_folder(table_root, epoch))
+    table.unpersist()
+
+
 def start_state_table_stream(
-    clicks: DataFrame, initial_table: DataFrame, sink_root: str, table_root: str, checkpoint: str, rule: Rule = DEFAULT_RULE
+    clicks: DataFrame,
+    initial_table: DataFrame,
+    sink_root: str,
+    table_root: str,
+    checkpoint: str,
+    rule: Rule = DEFAULT_RULE,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Run the state-table detector; each epoch writes labels and a complete table snapshot."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        table = newest_snapshot(spark, table_root, epoch, HOST_STATES_SCHEMA)
-        table = initial_table if table is None else table.select("ip", "state_json")
+        table = read_host_table(batch.sparkSession, initial_table, table_root, epoch)
         labels, new_table = state_table_micro_batch(batch, table, rule)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_root, epoch))
-        new_table.write.mode("overwrite").parquet(epoch_folder(table_root, epoch))
+        write_host_table(new_table, table_root, epoch)
 
-    return (
-        clicks.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_batches(clicks, process, checkpoint, available_now)
 
 
 def read_epochs(spark: SparkSession, root: str) -> DataFrame:

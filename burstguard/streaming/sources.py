@@ -16,7 +16,7 @@ from burstguard.sources.tables import CLICK_LOG_SCHEMA, CLICK_MESSAGES_SCHEMA
 ARRIVAL_BATCH_MS = 10_000
 
 
-def click_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def click_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Decoded clicks from parquet files, oldest file first."""
     return (
         spark.readStream.schema(CLICK_LOG_SCHEMA)
@@ -25,7 +25,7 @@ def click_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1
     )
 
 
-def message_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def message_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Raw messages from parquet files with the message log's fixed schema."""
     return (
         spark.readStream.schema(CLICK_MESSAGES_SCHEMA)
@@ -61,24 +61,8 @@ def arrival_batch(kafka_time: str = "kafka_time") -> F.Column:
     return F.floor(F.unix_millis(F.col(kafka_time)) / F.lit(ARRIVAL_BATCH_MS)).cast("bigint")
 
 
-def strict_click_stream(messages: DataFrame) -> DataFrame:
-    """Valid messages as clicks with position ids and arrival batches."""
-    parsed = messages.withColumn("v", wire.parsed("value")).withColumn("failure", wire.strict_failure("value", "v"))
-    return parsed.where(F.col("failure").isNull()).select(
-        wire.position_id().alias("id"),
-        *wire.strict_fields(F.col("v")),
-        arrival_batch().alias("batch_id"),
-    ).select("id", "type", "ip", "event_time", "url", "batch_id")
-
-
-def lenient_click_stream(messages: DataFrame) -> DataFrame:
-    """Any JSON-object message as a click, with position ids and arrival batches."""
-    parsed = messages.withColumn("v", wire.parsed("value"))
-    return parsed.where(F.col("v").isNotNull()).select(
-        wire.position_id().alias("id"),
-        *wire.lenient_fields(F.col("v")),
-        arrival_batch().alias("batch_id"),
-    ).select("id", "type", "ip", "event_time", "url", "batch_id")
+POSITION_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time"]
+CLICK_COLUMNS = ["type", "ip", "event_time", "url"]
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
@@ -89,3 +73,35 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
     per position, so keep it in the RocksDB state store for long runs.
     """
     return messages.dropDuplicates(["kafka_partition", "kafka_offset"])
+
+
+def checked_stream(messages: DataFrame) -> DataFrame:
+    """One row per message position with ``click``, its text parsed once and checked."""
+    return distinct_positions(messages.withColumn("click", wire.checked_click()).drop("value"))
+
+
+def _clicks(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        wire.position_id().alias("id"),
+        *[F.col(f"click.{c}") for c in CLICK_COLUMNS],
+        arrival_batch().alias("batch_id"),
+        *POSITION_COLUMNS,
+    )
+
+
+def strict_click_stream(messages: DataFrame) -> DataFrame:
+    """Valid messages, once each, as clicks with ids, arrival batches and log positions."""
+    return _clicks(checked_stream(messages).where(F.col("click.failure").isNull()))
+
+
+def lenient_click_stream(messages: DataFrame) -> DataFrame:
+    """Any JSON-object message, once, as a click with id, arrival batch and log position."""
+    read = distinct_positions(messages.withColumn("click", wire.lenient_click()).drop("value"))
+    return _clicks(read.where(F.col("click").isNotNull()))
+
+
+def rejected_stream(messages: DataFrame) -> DataFrame:
+    """Invalid messages, once each, with their log position, text and the reason they fail."""
+    return checked_stream(messages).where(F.col("click.failure").isNotNull()).select(
+        *POSITION_COLUMNS, "click.original_message", F.col("click.failure").alias("reason")
+    )

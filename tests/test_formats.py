@@ -122,3 +122,14 @@ def test_only_one_whole_json_object_is_a_message(spark):
 def test_event_time_text_has_nothing_after_its_digits(spark):
     df = spark.createDataFrame([('{"event_time":"5\\n"}',), ('{"event_time":"-5"}',)], "value string")
     assert [r[0] for r in df.select(wire.integer_time(wire.parsed("value"))).collect()] == [None, -5]
+
+
+def test_lenient_numbers_keep_their_digits(spark):
+    texts = {'{"ip":1.50}': "1.50", '{"ip":1e3}': "1e3", '{"ip":7}': "7", '{"ip":"a\\tb"}': "a\tb", '{"ip":null}': None}
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert {r.value: r.ip for r in df.select("value", wire.lenient_click()["ip"].alias("ip")).collect()} == texts
+
+
+def test_messages_are_parsed_once(spark, small):
+    plan = ingest.parse_clicks_strict(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('[[') == 1

@@ -13,7 +13,10 @@ whole, on any store, even when executors are lost.
 from __future__ import annotations
 
 import hashlib
+import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,7 @@ BLOCK_SCHEMA = (
     "shard int, block int, shard_start long, doc_ids array<long>, n_tokens array<long>, "
     "first_rule long, rules binary, lengths binary, symbols binary"
 )
+MARKS = string.punctuation.replace("'", "")  # what may follow a word without changing its tokens
 
 
 def _pairs_without_overlap(hit: np.ndarray) -> np.ndarray:
@@ -54,13 +58,17 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 24)
     for _ in range(rounds):
         if len(symbols) < 2:
             break
-        code, pairs = pd.factorize(symbols[:-1] << 32 | symbols[1:])
+        pair = symbols[:-1] << 32 | symbols[1:]
+        slot = (symbols[:-1] * 40503 + symbols[1:]) & 0xFFFFF
+        common = np.flatnonzero((np.bincount(slot) >= least)[slot])  # all frequent pairs and few others
+        code, pairs = pd.factorize(pair[common])
         frequent = np.flatnonzero(np.bincount(code) >= least)
         if not len(frequent):
             break
         number = np.full(len(pairs), -1)
         number[frequent] = made + np.arange(len(frequent))
-        new = number[code]
+        new = np.full(len(pair), -1)
+        new[common] = number[code]
         at = _pairs_without_overlap(new >= 0)
         symbols[at] = new[at]
         symbols = np.delete(symbols, at + 1)
@@ -123,6 +131,9 @@ class LibraryEncoder:
     """Ids from the tokenizers library, with repeated words looked up.
 
     For vocabularies that drop white space: words between spaces are encoded on their own.
+    A word is looked up apart from punctuation after it.  Words of Latin letters go straight
+    to the library's merge model; how it normalises each letter is asked once.  All others
+    take the library's whole path.
     """
 
     def __init__(self, file: bytes):
@@ -134,11 +145,41 @@ class LibraryEncoder:
         if self.library.encode("a b", add_special_tokens=False).ids != self._ids("a") + self._ids("b"):
             raise ValueError("the vocabulary must drop white space")
         self.size = self.library.get_vocab_size(with_added_tokens=True)
-        self._words = RecentWords(lambda word: np.array(self._ids(word), "<u4").tobytes())
+        self._merges = self.library.model
+        self._letters = self._latin_letters()
+        letters = "".join(map(chr, self._letters))
+        self._plain = re.compile(f"([{letters}]+)([{re.escape(MARKS)}]*)").fullmatch if letters else lambda word: None
+        self._words = RecentWords(self._word, half=250_000)
+
+    def _latin_letters(self) -> dict[int, str]:
+        """Latin letters, each with what the merge model gets to see for it.
+
+        There are none if the vocabulary doesn't encode punctuation after a word apart, or if
+        a word with punctuation could hold one of its added tokens.
+        """
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        if not (normalizer and splitter):
+            return {}
+        pieces = lambda text: [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        if pieces("ab" + MARKS) != ["ab", MARKS] or not all(re.search(r"[\W_][^\W_]", token) for token in added):
+            return {}
+        seen = {n: pieces(chr(n)) for n in range(0x250) if chr(n).isalpha()}
+        return {n: found[0] for n, found in seen.items() if len(found) == 1}
 
     def _ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def _word(self, word: str) -> bytes:
+        plain = self._plain(word)
+        if not plain:
+            ids = self._ids(word)
+        elif plain[2]:
+            return self._words[plain[1]] + self._words[plain[2]]
+        else:
+            ids = [token.id for token in self._merges.tokenize(word.translate(self._letters))]
+        return array("I", ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         return b"".join(self._words.of(text.replace("\n", " ").split(" ")))
@@ -202,12 +243,12 @@ def write_token_shards(docs: DataFrame, file: bytes, path: str, end_id: int, blo
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``start``: the number of ids in all blocks before."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    # one row per shard, so this window holds no more rows than the writing job had tasks
+    # one row per shard: the window and the broadcast hold no more rows than the writing job had tasks
     size = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)
     shards = blocks.groupBy("shard").agg(F.sum(size).alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return blocks.join(starts, "shard").withColumn("start", F.col("before") + F.col("shard_start")).drop("before")
+    return blocks.join(F.broadcast(starts), "shard").withColumn("start", F.col("before") + F.col("shard_start")).drop("before")
 
 
 def stored_documents(blocks: DataFrame) -> DataFrame:

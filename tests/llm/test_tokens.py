@@ -94,3 +94,12 @@ def test_empty_table(spark, tmp_path):
     assert piece_encoding.piece_digests(none, tokenizer_bytes("piece_bpe_32k.model")).count() == 0
     token_files.write_token_shards(none, tokenizer_bytes("word_bpe_49k.json"), str(tmp_path / "none"), end_id=2)
     assert token_files.read_token_shards(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_word_ids_equal_the_library():
+    encoder = token_files.LibraryEncoder(tokenizer_bytes("word_bpe_49k.json"))
+    letters = [chr(n) for n in range(0x250) if chr(n).isalpha()]
+    words = [start + letter + end for letter in letters for start, end in (("", ""), ("Ma", "nE"), ("x", "...$"), ("", "'s"), ("e", "́,"), ("(", ")_"))]
+    for text in [*words, " ".join(words), "a<|endoftext|>", "end.<|endoftext|>.", "a b.", "it's. we'll! x.'s"]:
+        ids = encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text[:40]

@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -41,6 +42,7 @@ VERDICT_FIELDS = [
     T.StructField("is_bot", T.BooleanType()),
     T.StructField("detection_time", T.LongType()),
     T.StructField("changed", T.BooleanType()),
+    T.StructField("retained", T.LongType()),
 ]
 
 
@@ -98,6 +100,7 @@ def label_host(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Rule = DEF
     is_bot = np.zeros(len(clicks), dtype=bool)
     detection = np.full(len(clicks), np.nan)
     changed = np.zeros(len(clicks), dtype=bool)
+    retained = np.zeros(len(clicks), dtype=np.int64)
     for rows in np.split(order, bounds):
         times, counts = _merge(times, counts, event_times[rows])
         times, counts, flag, det = sliding_step(times, counts, rule)
@@ -105,9 +108,10 @@ def label_host(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Rule = DEF
         if det is not None:
             detection[rows] = det
         changed[rows] = flag != was_bot
+        retained[rows] = counts.sum()
         was_bot, was_detection = flag, det
     state.update((times.tolist(), counts.tolist(), was_bot, was_detection))
-    yield clicks.assign(is_bot=is_bot, detection_time=pd.array(detection, dtype="Int64"), changed=changed)
+    yield clicks.assign(is_bot=is_bot, detection_time=pd.array(detection, dtype="Int64"), changed=changed, retained=retained)
 
 
 def label_stream(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -115,8 +119,8 @@ def label_stream(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 
     ``clicks`` is a streaming DataFrame with at least ``ip``, ``event_time`` and
     ``batch_id``; all of its columns are kept.  Adds
-    ``is_bot``, ``detection_time`` and ``changed`` (the verdict differs from the
-    host's previous one).
+    ``is_bot``, ``detection_time``, ``changed`` (the verdict differs from the
+    host's previous one) and ``retained`` (clicks the host's state holds now).
     """
     timed = clicks.where(clicks["event_time"].isNotNull())
     labelled = T.StructType(timed.schema.fields + VERDICT_FIELDS)
@@ -151,3 +155,20 @@ def start_label_stream(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def state_size(labels: DataFrame, batches: DataFrame) -> DataFrame:
+    """Hosts and clicks that the detector's state held after each arrival batch.
+
+    ``labels`` is the detector's output and ``batches`` lists the arrival batches
+    (``batch_id``), those without a timed click included.  Hosts stay in the state for
+    good, so each batch adds its new hosts and what its hosts' clicks rose or fell by.
+    """
+    held = labels.groupBy("ip", "batch_id").agg(F.max("retained").alias("retained"))
+    before = F.lag("retained").over(Window.partitionBy("ip").orderBy("batch_id"))
+    steps = held.select("batch_id", before.isNull().cast("long").alias("hosts"), (F.col("retained") - F.coalesce(before, F.lit(0))).alias("clicks"))
+    changes = steps.groupBy("batch_id").agg(F.sum("hosts").alias("hosts"), F.sum("clicks").alias("clicks"))
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)  # one row per batch
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0))
+    every = batches.select("batch_id").distinct().join(changes, "batch_id", "left")
+    return every.select("batch_id", total("hosts").alias("hosts"), total("clicks").alias("retained_clicks"))

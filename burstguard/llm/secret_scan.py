@@ -2,8 +2,10 @@
 
 Three rules find assignments, access keys and long hex strings.  Other long strings are
 judged by two Markov models of neighbouring characters: one of random strings, learned
-from what the rules found, and one of ordinary identifiers, learned from the remaining
-long strings.  A string is reported when the first explains it far better than the second.
+from what the rules found, and one of ordinary strings, learned from the corpus's frequent words,
+long strings made of them and long strings without letters.  Other long strings teach neither
+model, so secrets stay unusual however many there are.  A string is reported when the first
+model explains it far better than the second.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ RULES = {
 SHORTEST_VALUE = 6  # of an assignment
 LONG_STRING = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+WORD = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"  # in running text and in identifiers of any style
+WORDS_KEPT = 50_000  # most frequent words, which every task can hold
 RARE = 0.1  # count given to pairs that ordinary strings never showed
 LEAST_RATIO = 12.0  # log-likelihood ratio from which a string counts as random
 SPAN = "array<struct<start:long,kind:int,end:long,value:string>>"
@@ -63,22 +67,56 @@ def _place(char: Column) -> Column:
     return F.instr(F.lit(ALPHABET), char)
 
 
-def markov_ratios(found: DataFrame) -> list[float]:
+def frequent_words(texts: DataFrame, least: int = 5, excess: int = 20) -> DataFrame:
+    """Words in ``least`` texts or more that are no chance sequences of letters.
+
+    Pieces of random strings look like words too.  In a large corpus each short one is in
+    many texts, so a word must also occur ``excess`` times as often as if all words of its
+    length were drawn at random.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
+    short = F.filter(words, lambda w: F.length(w).between(2, 19))
+    seen = texts.select(F.explode(short).alias("word")).groupBy("word").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    seen = stored(texts.sparkSession, seen, "words")
+    sums = {r["size"]: r["texts"] for r in seen.groupBy(F.length("word").alias("size")).agg(F.sum("texts").alias("texts")).collect()}
+    bars = F.lit([excess * sums.get(size, 0) / 26.0**size for size in range(20)])
+    return seen.where(F.col("texts") >= F.get(bars, F.length("word"))).orderBy(F.desc("texts"), "word").limit(WORDS_KEPT).select("word")
+
+
+def ordinary_strings(strings: DataFrame, words: DataFrame) -> DataFrame:
+    """Those of the distinct ``strings`` (value) that can't be random.
+
+    They have no letters, or consist of known words, signs and short numbers, with words of
+    four letters or more making up half of them.
+    """
+    parts = strings.where(~F.col("value").rlike("[0-9]{5}")).select("value", F.explode(F.regexp_extract_all("value", F.lit(WORD), F.lit(0))).alias("part"))
+    known = parts.join(F.broadcast(words), F.lower("part") == F.col("word"), "left")
+    long = F.when(F.length("word") >= 4, F.length("word")).otherwise(0)
+    strange = F.col("word").isNull() & (F.length("part") > 1)
+    made = known.groupBy("value").agg(F.sum(long).alias("long"), F.max(strange).alias("strange"))
+    return made.where(~F.col("strange") & (2 * F.col("long") >= F.length("value"))).select("value").unionByName(strings.where(~F.col("value").rlike("[A-Za-z]")))
+
+
+def markov_ratios(found: DataFrame, texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary.
 
-    Learned from all strings in ``found``.  Random strings can come from any alphabet, so
-    their model gives half its weight to all characters alike.  Where nothing was seen, both
-    models are uniform.  The table has one entry per pair of the alphabet.
+    Random strings are those of the rules in ``found``; ordinary ones are the frequent words
+    of ``texts`` and the strings in ``found`` that are known to be ordinary.  Random strings
+    can come from any alphabet, so their model gives half its weight to all characters alike.
+    Where nothing was seen, both models are uniform.  The table has one entry per pair of the
+    alphabet.
     """
     size = len(ALPHABET) + 1
-    texts = found.select(F.explode(F.concat("rules", "strings")).alias("s")).groupBy((F.col("s.kind") < len(RULES)).alias("random"), F.col("s.value").alias("value")).count()
+    values = lambda spans: found.select(F.explode(spans).alias("s")).select("s.value").distinct()
+    words = stored(texts.sparkSession, frequent_words(texts), "words")
+    ordinary = ordinary_strings(values("strings"), words).unionByName(words.select(F.col("word").alias("value")))
+    texts = values("rules").withColumn("random", F.lit(True)).unionByName(ordinary.withColumn("random", F.lit(False)))
     at = texts.where(F.length("value") > 1).select("random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("n"))
     pair = _place(F.substring("value", F.col("n"), 1)) * size + _place(F.substring("value", F.col("n") + 1, 1))
     seen = {(r["random"], r["pair"]): r["count"] for r in at.select("random", pair.alias("pair")).groupBy("random", "pair").count().collect()}
     ratios = []
     for first in range(size):
         random, ordinary = ([seen.get((kind, first * size + second), 0) for second in range(size)] for kind in (True, False))
-        ordinary = [max(0, count - 1) for count in ordinary]  # one string alone is no habit
         for second in range(size):
             by_chance = (0.5 + 0.5 * random[second] / sum(random) * size if any(random) else 1) / size
             by_habit = (ordinary[second] + RARE) / (sum(ordinary) + RARE * size)
@@ -102,7 +140,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, keep: tuple[str, ...] = (
     kind comes last.  Null and empty texts have none; repeated rows repeat their result.
     """
     found = stored(spark, _candidates(docs.select("doc_id", *keep, whole_text().alias("text"))).drop("text"), "secrets")
-    ratios = markov_ratios(found)
+    ratios = markov_ratios(found, docs.select("text"))
     random = F.filter("strings", lambda s: log_ratio(s["value"], ratios) >= LEAST_RATIO)
     return found.withColumn("secrets", F.array_sort(F.concat("rules", random))).drop("strings")
 
@@ -132,7 +170,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The models are learned from all texts first; the texts are then scanned once more,
     so no text has to be shuffled to meet its spans.
     """
-    ratios = markov_ratios(stored(spark, _candidates(docs.select(whole_text().alias("text"))).drop("text"), "secrets"))
+    ratios = markov_ratios(stored(spark, _candidates(docs.select(whole_text().alias("text"))).drop("text"), "secrets"), docs.select("text"))
     spans = _candidates(docs.select(F.struct(*docs.columns).alias("row"), whole_text().alias("text")))
     random = F.filter("strings", lambda s: log_ratio(s["value"], ratios) >= LEAST_RATIO)
     clean = masked(F.col("row.text"), F.array_sort(F.concat("rules", random)))

@@ -44,6 +44,21 @@ def test_secrets_by_rule_and_by_model(spark):
     assert clean[len(texts)] == "é key [secret] here" and clean[999] is None and clean[4] == texts[4]
 
 
+def test_random_strings_are_found_however_many_there_are(spark):
+    pick = random.Random(9)  # all strings are made up for the test
+    names = "international configuration quartz jukebox vexing wizard keyboard transaction handler of user 42".split()
+    plain = ["_".join(pick.choices(names, k=5)) for _ in range(2000)]
+    keys = ["".join(pick.choices(string.ascii_letters + string.digits, k=36)) for _ in range(20_000)]
+    lower = ["".join(pick.choices(string.ascii_lowercase + string.digits, k=36)) for _ in range(2000)]
+    ruled = [f"token={''.join(pick.choices(string.ascii_letters + string.digits, k=32))}" for _ in range(200)]
+    texts = [*plain, "-" * 40, "2024-01-15-12-30-45-678", *ruled, *keys, *lower]
+    found = find_secrets(spark, spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    hits = {r.doc_id for r in found.where("size(secrets) > size(rules)").select("doc_id").collect()}
+    first = len(texts) - len(keys) - len(lower)
+    assert not [texts[n] for n in hits if n < first]
+    assert len(hits) > 0.97 * (len(keys) + len(lower))
+
+
 def test_lexicon_finds_terms_with_one_error():
     lexicon = Lexicon(["goblin", "troll", "ogre"], frozenset({"droll"}))
     cases = {"Goblin!": 2, "goblins": 2, "gobln": 1, "gobblin": 1, "gomlin": 1, "gmlin": 0, "ogre": 2, "ogr": 0, "droll": 0, "trol,": 1, "": 0}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
+from burstguard.llm.components import stored
 
 PACK_SCHEMA = "bin_id string, doc_id long, part long, start long, size long"
 
@@ -53,39 +54,34 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return out
 
 
-def pack(docs: DataFrame, capacity: int = 8192, rows: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 8192, rows: int = 4096, texts: bool = False) -> DataFrame:
     """Sequences of up to ``capacity`` characters: bin_id, doc_id, part, start and size.
 
-    Texts longer than a sequence are cut into full parts with sequences of their own and a
-    rest that is packed with the others; start and size say where in the text a part lies.
-    Every row of ``docs`` is packed whole, repeated rows each on their own but never
-    together; null and empty texts take no room.  Copies are texts of equal content.
+    Texts longer than a sequence are cut into parts; start and size say where in the text a
+    part lies.  With ``texts``, the column text holds the part itself.  Every row of ``docs``
+    is packed whole, repeated rows each on their own but never together; null and empty texts
+    take no room.  Copies are texts of equal content.
 
-    Documents are dealt at random into groups of about ``rows``, which are packed side by
-    side; each group leaves at most a few sequences half empty.
+    Parts are dealt at random into groups of about ``rows``, which are packed side by side;
+    each group leaves at most a few sequences half empty.
     """
-    length = F.length("text").cast("long")
-    rest = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text")).select(
-        "doc_id", "source", F.xxhash64("text").alias("cluster"), length.alias("length"), (length % capacity).alias("size")
-    )
-    groups = max(1, -(-docs.count() // rows))
-    dealt = rest.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)))
+    whole = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
+    last = F.greatest(F.lit(0), F.ceil(F.length("text") / capacity) - 1).cast("long")
+    cut = whole.withColumn("cluster", F.xxhash64("text")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    own = F.substr("text", (F.col("part") * capacity + 1).cast("int"), F.lit(capacity))
+    parts = cut.withColumn("start", F.col("part") * capacity).withColumn("text", own).withColumn("size", F.length("text").cast("long"))
+    parts = stored(docs.sparkSession, parts if texts else parts.drop("text"), "parts")
+    groups = max(1, -(-parts.count() // rows))
+    dealt = parts.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "part"), F.lit(groups)))
+    schema = PACK_SCHEMA + ", text string" * texts
 
     def place(items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values(["size", "doc_id"], ascending=[False, True])
-        cut = items["length"] // capacity
+        items = items.sort_values(["size", "doc_id", "part"], ascending=[False, True, True])
         number = best_fit(items["size"].tolist(), items["source"].tolist(), items["cluster"].tolist(), capacity)
-        rest = pd.DataFrame({"bin": number, "doc_id": items["doc_id"], "part": cut, "start": cut * capacity, "size": items["size"]})
-        rest = rest[(rest["size"] > 0) | (rest["part"] == 0)]
-        full = items.loc[items.index.repeat(cut)]
-        part = full.groupby(full.index).cumcount()
-        own = pd.DataFrame({"doc_id": full["doc_id"], "part": part, "start": part * capacity, "size": capacity})
-        own["bin"] = range(max(number) + 1, max(number) + 1 + len(own))
-        packed = pd.concat([rest, own]) if len(own) else rest
-        packed["bin_id"] = f"{items['group'].iloc[0]}-" + packed["bin"].astype(str)
-        return packed[["bin_id", "doc_id", "part", "start", "size"]]
-
-    return dealt.groupBy("group").applyInPandas(place, PACK_SCHEMA)
+        items["bin_id"] = [f"{group}-{n}" for group, n in zip(items["group"], number)]
+        return items[[field.split()[0] for field in schema.split(", ")]]
+
+    return dealt.groupBy("group").applyInPandas(place, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each part of each document lies in the training sequences."""
-    return pack(docs)
+    """The training sequences: the text of each part of each document, and where it lies."""
+    return pack(docs, texts=True)
 
 
 STAGES = [

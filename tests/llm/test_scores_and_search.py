@@ -11,6 +11,7 @@ import string
 
 import numpy as np
 
+from corpus_pipeline import hide_secrets, pack_sequences
 from burstguard.llm.packing import pack
 from burstguard.llm.quality import quality_scores
 from burstguard.llm.secret_scan import find_secrets, mask_secrets, written
@@ -112,6 +113,18 @@ def test_packing_keeps_whole_texts_and_conflicts_apart(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_sequences_hold_the_masked_texts(spark):
+    secret = "token=abcdef0123456789"  # made up for the test
+    texts = [f"{n} {secret} " + "some words " * n for n in range(40)] + [None]
+    docs = spark.createDataFrame([(n, t, f"s{n}") for n, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = hide_secrets(spark, docs, "")
+    whole = {}
+    for row in pack_sequences(spark, clean, "").orderBy("doc_id", "part").collect():
+        whole[row.doc_id] = whole.get(row.doc_id, "") + row.text
+    assert whole == {r.doc_id: r.text or "" for r in clean.collect()}
+    assert not any("abcdef" in text for text in whole.values())
+
+
 def test_search_equals_brute_force(spark):
     pick = np.random.default_rng(7)
     vectors = {n: pick.normal(0, 0.2, 8).round(1).tolist() for n in range(700)}

@@ -26,6 +26,7 @@ SAMPLE_ROWS = 20_000  # labelled documents used at most for lexicon and model
 STEM = 4  # shortest word beginning in the lexicon
 LEAST_FUZZY = 5  # terms from this length are also found with one error
 WINDOW = 25  # words to each side of a term that make its context
+WORD = re.compile(r"[^\W_]+")
 QUOTES = "\"“”„«»"
 
 
@@ -55,11 +56,13 @@ def learn_lexicon(sample: DataFrame, share: float = 0.02, least: int = 5, purity
 
 
 class Lexicon:
-    """Finds terms in words: 2 for a word that begins with a term, 1 for a misspelled term.
+    """Finds terms in words: 2 for a word that begins with a term, 1 for one that begins with a misspelled term.
+
+    A wrong, missing or additional symbol and two swapped neighbours are one error each.
 
     The Levenshtein automata of all terms run together over the terms' trie.  A state is
     the set of trie nodes that the symbols read so far can stand for, with the errors made
-    on the way there.  States are compiled when first reached; most words soon come to the
+    on the way there and, amid a swap, the symbol that has to follow.  States are compiled when first reached; most words soon come to the
     empty state, from which nothing can match.
     """
 
@@ -77,66 +80,76 @@ class Lexicon:
                     self.children.append({})
                 node = self.children[node][symbol]
             self.terms[node] = term
-        start = self._with_omissions({0: 0})
+        start = self._with_omissions({(0, ""): 0})
         self.states = [frozenset(), start]
         self.numbers = {state: n for n, state in enumerate(self.states)}
         self.moves: dict[tuple[int, str], int] = {}
         self.found = [0, 0]
         self.words = RecentWords(self.match)
 
-    def _with_omissions(self, errors: dict[int, int]) -> frozenset[tuple[int, int]]:
+    def _with_omissions(self, errors: dict[tuple[int, str], int]) -> frozenset[tuple[tuple[int, str], int]]:
         """Adds the nodes reached by leaving out symbols of a term."""
         todo = list(errors.items())
         while todo:
-            node, made = todo.pop()
-            if made < self.ERRORS:
+            (node, due), made = todo.pop()
+            if made < self.ERRORS and not due:
                 for child in self.children[node].values():
-                    if errors.get(child, made + 2) > made + 1:
-                        errors[child] = made + 1
-                        todo.append((child, made + 1))
+                    if errors.get((child, ""), made + 2) > made + 1:
+                        errors[child, ""] = made + 1
+                        todo.append(((child, ""), made + 1))
         return frozenset(errors.items())
 
     def _compile(self, state: int, symbol: str) -> int:
-        after: dict[int, int] = {}
+        after: dict[tuple[int, str], int] = {}
 
-        def reach(node: int, made: int) -> None:
-            if made <= self.ERRORS and after.get(node, made + 1) > made:
-                after[node] = made
+        def reach(node: int, made: int, due: str = "") -> None:
+            if made <= self.ERRORS and after.get((node, due), made + 1) > made:
+                after[node, due] = made
 
-        for node, made in self.states[state]:
+        for (node, due), made in self.states[state]:
+            if due:
+                if due == symbol:
+                    reach(node, made)
+                continue
             reach(node, made + 1)  # a symbol too many
             for own, child in self.children[node].items():
                 reach(child, made + (own != symbol))
+                if symbol in self.children[child]:
+                    reach(self.children[child][symbol], made + 1, own)
         target = self._with_omissions(after)
         number = self.numbers.get(target)
         if number is None:
             number = self.numbers[target] = len(self.states)
             self.states.append(target)
-            ends = [(made, self.terms[node]) for node, made in target if node in self.terms]
+            ends = [(made, self.terms[node]) for (node, due), made in target if node in self.terms and not due]
             fuzzy = any(len(term) >= LEAST_FUZZY for _, term in ends)
             self.found.append(2 if any(made == 0 for made, _ in ends) else int(fuzzy))
         self.moves[state, symbol] = number
         return number
 
     def match(self, word: str) -> int:
+        """The best match of the words in a piece of text, or of the whole piece, where a sign can be the error."""
         plain = word.lower().strip(".,;:!?()[]{}*_-'" + QUOTES)
-        return max(map(self._match_part, plain.split("\n")))
+        parts = WORD.findall(plain)
+        found = max(map(self._match_part, parts), default=0)
+        return found or (self._match_part(plain) if self.ordinary.isdisjoint(parts) else 0)
 
     def misspelled(self, text: str) -> list[str]:
         """The words of a text that are near a term without beginning with one."""
-        words = {word for word in re.findall(r"\w+", text.lower())}
+        words = set(WORD.findall(text.lower()))
         return [word for word in words if self._match_part(word) == 1]
 
     def _match_part(self, word: str) -> int:
-        state, moves, found = 1, self.moves, self.found
+        state, best, moves, found = 1, 0, self.moves, self.found
         for symbol in word:
             after = moves.get((state, symbol))
             state = self._compile(state, symbol) if after is None else after
             if found[state] == 2:
                 return 2
+            best = best or found[state]
             if not state:
-                return 0
-        return 0 if word in self.ordinary else found[state]
+                break
+        return 0 if word in self.ordinary else best
 
 
 def features(text: str, lexicon: Lexicon) -> list[float]:
@@ -145,7 +158,7 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     A misspelled term counts half.  A term is quoted when its context opens a quotation
     before it and closes one after it.
     """
-    words = text.split(" ")
+    words = text.split()
     places = [(n, kind) for n, kind in enumerate(lexicon.words.of(words)) if kind]
     plain = quoted = densest = 0.0
     certain, first = False, 0

@@ -64,6 +64,8 @@ def test_lexicon_finds_terms_with_one_error():
     lexicon = Lexicon(["goblin", "troll", "ogre"], frozenset({"droll"}))
     cases = {"Goblin!": 2, "goblins": 2, "gobln": 1, "gobblin": 1, "gomlin": 1, "gmlin": 0, "ogre": 2, "ogr": 0, "droll": 0, "trol,": 1, "": 0}
     assert {word: lexicon.match(word) for word in cases} == cases
+    cases = {"g0blins": 1, "gobilns": 1, "ogblin": 1, "gobiln": 1, "gboiln": 0, "you/goblin": 2, "you-g0blins": 1, "a\tgoblin": 2, "dear_troll": 2, "me/droll": 0}
+    assert {word: lexicon.match(word) for word in cases} == cases
 
 
 def _labelled(spark, good, bad, label):

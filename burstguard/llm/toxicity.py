@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
+from burstguard.llm.components import stored
 from burstguard.llm.labelled import id_remainder, labelled_sample
 from burstguard.llm.merges import RecentWords
+from burstguard.llm.near_dedup import without_near_duplicates
 
 SAMPLE_ROWS = 20_000  # labelled documents used at most for lexicon and model
 STEM = 4  # shortest word beginning in the lexicon
@@ -30,21 +32,26 @@ WORD = re.compile(r"[^\W_]+")
 QUOTES = "\"“”„«»"
 
 
-def learn_lexicon(sample: DataFrame, share: float = 0.02, least: int = 5, purity: float = 0.97) -> list[str]:
+def learn_lexicon(sample: DataFrame, least: int = 5, purity: float = 0.97) -> list[str]:
     """Word beginnings that mark toxic texts, each as long as all its uses allow.
 
-    A beginning counts if ``share`` of the toxic texts hold it, and ``least`` of them at
-    any rate, and if ``purity`` of all texts that do are toxic.  Copies count once.  The
-    sample is bounded, and so is the list.
+    A beginning counts if ``least`` toxic texts hold it, if ``purity`` of all texts that do
+    are toxic, and if so many would not be toxic by chance: of all beginnings tested, less
+    than one is expected to pass that way.  More labels thus bring rarer terms.  Exact and near
+    copies count once, since they share even their rarest words.  The sample is bounded, and
+    so is the list.
     """
-    sample = sample.dropDuplicates(["text"])
-    least = max(least, share * sample.where("label = 1").count())
+    sample = stored(sample.sparkSession, without_near_duplicates(sample.sparkSession, sample.dropDuplicates(["text"]), words=2, percent=60), "labelled")
+    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     stems = sample.select("doc_id", "label", F.explode(words).alias("word")).select(
         "doc_id", "label", F.explode(F.transform(F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(12))), lambda n: F.substr("word", F.lit(1), n))).alias("stem")
     )
-    seen = stems.distinct().groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    counts = {r["stem"]: r["toxic"] for r in seen.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts"))).collect()}
+    seen = stems.distinct().groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).where(F.col("texts") >= least)
+    seen = stored(sample.sparkSession, seen, "stems")
+    tested = seen.count()
+    pure = seen.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts"))).collect()
+    counts = {r["stem"]: r["toxic"] for r in pure if log_chance(r["toxic"], r["texts"], toxic_share) < -np.log(tested)}
     terms = []
     for stem in sorted(counts):
         if stem[:-1] in counts:
@@ -55,6 +62,14 @@ def learn_lexicon(sample: DataFrame, share: float = 0.02, least: int = 5, purity
     return terms
 
 
+def log_chance(toxic: int, texts: int, share: float) -> float:
+    """Upper bound (Chernoff) of the log probability that ``toxic`` of ``texts`` are toxic if ``share`` of all are."""
+    if toxic <= share * texts:
+        return 0.0
+    clean = texts - toxic
+    return toxic * np.log(share * texts / toxic) + (clean * np.log((1 - share) * texts / clean) if clean else 0.0)
+
+
 class Lexicon:
     """Finds terms in words: 2 for a word that begins with a term, 1 for one that begins with a misspelled term.
 

@@ -15,7 +15,7 @@ from corpus_pipeline import hide_secrets, pack_sequences
 from burstguard.llm.packing import pack
 from burstguard.llm.quality import quality_scores
 from burstguard.llm.secret_scan import find_secrets, mask_secrets, written
-from burstguard.llm.toxicity import Lexicon, learn_toxicity, toxicity_scores
+from burstguard.llm.toxicity import Lexicon, learn_lexicon, learn_toxicity, toxicity_scores
 from burstguard.llm.vector_search import quantized, top_k
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -68,6 +68,12 @@ def test_lexicon_finds_terms_with_one_error():
     assert {word: lexicon.match(word) for word in cases} == cases
 
 
+def test_more_labels_bring_rarer_terms(spark):
+    pick = random.Random(12)
+    rows = [(n, int(n % 4 == 0), _prose(pick) + (" kobold" if n % 400 == 0 else " goblin" if n % 4 == 0 else "")) for n in range(4000)]
+    assert learn_lexicon(spark.createDataFrame(rows, "doc_id long, label int, text string")) == ["goblin", "kobold"]
+
+
 def _labelled(spark, good, bad, label):
     pick = random.Random(4)
     rows = [(n, (bad if n % 3 == 0 else good)(pick)) for n in range(300)]

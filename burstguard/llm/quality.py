@@ -1,10 +1,10 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
-Words are reduced to their form (case, digits and signs), since form and not meaning tells
-clean prose from junk, and since forms are few while words are not.  Each form has a sparse
-random index vector; its word vector adds the index vectors of its neighbours in the
-sample.  A document is the mean of its words' vectors, scored by a two-layer network
-whose probabilities are calibrated by a temperature.
+Each word that the sample knows has a sparse random index vector.  So has each form of
+words (case, digits and signs), whose vector adds the index vectors of its neighbours in the
+sample.  A document is the mean of its words' vectors beside the mean of their forms' vectors:
+the first tells what it says, the second how it is written.  A two-layer network scores it,
+and its probabilities are calibrated by a temperature.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from burstguard.llm.merges import RecentWords
 
 SAMPLE_ROWS = 20_000  # labelled documents used at most
 SIZE = 128  # of the vectors
+INPUTS = 2 * SIZE  # forms, then words
+WORDS_KEPT = 50_000  # most frequent words of the sample
+WORD = re.compile(r"[^\W\d_]+")
 SPARSE = 6  # entries of an index vector that are not zero
 AGAIN = "again"  # form of a word that repeats the one before it
 
@@ -37,7 +40,7 @@ def form(word: str) -> str:
 
 
 def index_vector(name: str) -> np.ndarray:
-    """Sparse vector of 1 and -1 that depends on the form alone."""
+    """Sparse vector of 1 and -1 that depends on the name alone."""
     random = np.random.default_rng(xxhash.xxh64_intdigest(name))
     vector = np.zeros(SIZE)
     vector[random.choice(SIZE, SPARSE, replace=False)] = random.choice([-1.0, 1.0], SPARSE)
@@ -75,11 +78,29 @@ def learn_vectors(sample: DataFrame, least: int = 50) -> dict[str, np.ndarray]:
     return {name: index_vector(name) + v / (np.linalg.norm(v) or 1) for name, v in context.items()}
 
 
+def learn_words(sample: DataFrame, least: int = 5) -> list[str]:
+    """The most frequent words that ``least`` texts of the sample or more hold."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    seen = sample.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= least)
+    return [r["word"] for r in seen.orderBy(F.desc("count"), "word").limit(WORDS_KEPT).collect()]
+
+
+class Vectors:
+    """Vectors of the forms and of the words of a sample; small enough for every task."""
+
+    def __init__(self, sample: DataFrame):
+        self.forms = learn_vectors(sample)
+        words = learn_words(sample)
+        self.places = {word: n for n, word in enumerate(words)}
+        self.words = np.array([*map(index_vector, words), np.zeros(SIZE)], np.int8)  # the last is for unknown words
+
+
 class Pooling:
-    """Turns texts into the mean of their words' vectors."""
+    """Turns texts into the means of their forms' and of their words' vectors."""
 
-    def __init__(self, vectors: dict[str, np.ndarray]):
-        self.vectors = dict(vectors)
+    def __init__(self, vectors: Vectors):
+        self.vectors = dict(vectors.forms)
+        self.places, self.words = vectors.places, vectors.words.astype(np.float64)
 
     def vector(self, name: str) -> np.ndarray:
         found = self.vectors.get(name)
@@ -94,7 +115,10 @@ class Pooling:
         total = repeats * self.vector(AGAIN)
         for name, count in Counter(forms).items():
             total = total + count * self.vector(name)
-        return total / max(1, len(forms))
+        unknown = len(self.places)
+        words = [self.places.get(word, unknown) for word in WORD.findall(text.lower())]
+        found, counts = np.unique(np.array(words, int), return_counts=True)
+        return np.concatenate([total / max(1, len(forms)), counts @ self.words[found] / max(1, len(words))])
 
 
 class Network:
@@ -102,9 +126,9 @@ class Network:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 24, steps: int = 400, rate: float = 0.01, decay: float = 1e-4):
         random = np.random.default_rng(5)
-        self.mean, self.scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(SIZE), np.ones(SIZE))
+        self.mean, self.scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(INPUTS), np.ones(INPUTS))
         self.temperature = 1.0
-        self.weights = [random.normal(0, SIZE**-0.5, (SIZE, hidden)), np.zeros(hidden), random.normal(0, hidden**-0.5, hidden), np.zeros(1)]
+        self.weights = [random.normal(0, INPUTS**-0.5, (INPUTS, hidden)), np.zeros(hidden), random.normal(0, hidden**-0.5, hidden), np.zeros(1)]
         if not len(x):
             self.weights[2][:] = 0
             return
@@ -134,7 +158,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -30, 30)))
 
 
-def _pooled(rows: DataFrame, vectors: dict[str, np.ndarray]) -> DataFrame:
+def _pooled(rows: DataFrame, vectors: Vectors) -> DataFrame:
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pooling = Pooling(vectors)
         for batch in batches:
@@ -152,14 +176,14 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, fold
     any labels all scores are 0.5.  Repeated rows repeat their result.
     """
     sample = labelled_sample(spark, docs, labels, "quality", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
-    vectors = learn_vectors(sample)
+    vectors = Vectors(sample)
     seen = _pooled(sample, vectors).collect()
-    network = Network(np.array([r["vector"] for r in seen]).reshape(len(seen), SIZE), np.array([r["label"] for r in seen], float))
+    network = Network(np.array([r["vector"] for r in seen]).reshape(len(seen), INPUTS), np.array([r["label"] for r in seen], float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pooling = Pooling(vectors)
         for batch in batches:
-            x = np.array([pooling.pooled(text.as_py()) for text in batch.column(1)]).reshape(len(batch), SIZE)
+            x = np.array([pooling.pooled(text.as_py()) for text in batch.column(1)]).reshape(len(batch), INPUTS)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x))], ["doc_id", "score"])
 
     return docs.select("doc_id", whole_text()).mapInArrow(score, "doc_id long, score double")

@@ -99,6 +99,13 @@ def test_quality_on_unseen_documents(spark):
     assert len(scores) == 302 and all((scores[n] < 0.5) == (n % 3 == 0) for n in range(150, 300))
 
 
+def test_quality_tells_texts_apart_by_their_words(spark):
+    spam = "cheap pills order casino bonus loan credit offer winner click river stone".split()
+    docs, labels = _labelled(spark, _prose, lambda pick: " ".join(pick.choices(spam, k=40)), "quality")
+    scores = {r.doc_id: r.score for r in quality_scores(spark, docs, labels).collect()}
+    assert np.mean([(scores[n] < 0.5) == (n % 3 == 0) for n in range(150, 300)]) > 0.95
+
+
 def test_without_labels_scores_are_even(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")

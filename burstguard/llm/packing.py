@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
 from burstguard.llm.components import stored
+from burstguard.llm.near_dedup import near_duplicates
 
 PACK_SCHEMA = "bin_id string, doc_id long, part long, start long, size long"
 
@@ -54,20 +55,23 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return out
 
 
-def pack(docs: DataFrame, capacity: int = 8192, rows: int = 4096, texts: bool = False) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 8192, rows: int = 4096, texts: bool = False, cluster: str | None = None) -> DataFrame:
     """Sequences of up to ``capacity`` characters: bin_id, doc_id, part, start and size.
 
     Texts longer than a sequence are cut into parts; start and size say where in the text a
     part lies.  With ``texts``, the column text holds the part itself.  Every row of ``docs``
     is packed whole, repeated rows each on their own but never together; null and empty texts
-    take no room.  Copies are texts of equal content.
+    take no room.  Copies are rows with the same value in the column ``cluster``, or texts of
+    equal content where it is null or not given.
 
     Parts are dealt at random into groups of about ``rows``, which are packed side by side;
     each group leaves at most a few sequences half empty.
     """
-    whole = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
+    equal = F.xxhash64(whole_text())
+    copies = F.coalesce(F.col(cluster), equal) if cluster else equal
+    whole = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"), copies.alias("cluster"))
     last = F.greatest(F.lit(0), F.ceil(F.length("text") / capacity) - 1).cast("long")
-    cut = whole.withColumn("cluster", F.xxhash64("text")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    cut = whole.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     own = F.substr("text", (F.col("part") * capacity + 1).cast("int"), F.lit(capacity))
     parts = cut.withColumn("start", F.col("part") * capacity).withColumn("text", own).withColumn("size", F.length("text").cast("long"))
     parts = stored(docs.sparkSession, parts if texts else parts.drop("text"), "parts")
@@ -85,5 +89,7 @@ def pack(docs: DataFrame, capacity: int = 8192, rows: int = 4096, texts: bool =
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 8192 characters."""
-    return pack(read_corpus_table(spark, folder, "documents"))
+    """All documents packed into training sequences of 8192 characters, near copies apart."""
+    docs = read_corpus_table(spark, folder, "documents")
+    groups = near_duplicates(spark, docs, words=2).select("doc_id", "component_id").dropDuplicates(["doc_id"])
+    return pack(docs.join(groups, "doc_id", "left"), cluster="component_id")

@@ -12,7 +12,7 @@ import string
 import numpy as np
 
 from corpus_pipeline import hide_secrets, pack_sequences
-from burstguard.llm.packing import pack
+from burstguard.llm.packing import pack, packed_documents
 from burstguard.llm.quality import quality_scores
 from burstguard.llm.secret_scan import find_secrets, mask_secrets, written
 from burstguard.llm.toxicity import Lexicon, learn_lexicon, learn_toxicity, toxicity_scores
@@ -128,6 +128,13 @@ def test_packing_keeps_whole_texts_and_conflicts_apart(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    base = " ".join(f"w{n}" for n in range(100))
+    rows = [(n, f"{base} end{n}", f"s{n}") for n in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert packed_documents(spark, str(tmp_path)).select("bin_id").distinct().count() == 12
+
+
 def test_sequences_hold_the_masked_texts(spark):
     secret = "token=abcdef0123456789"  # made up for the test
     texts = [f"{n} {secret} " + "some words " * n for n in range(40)] + [None]

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from burstguard.llm import near_dedup
 from burstguard.llm.components import connected_components
 from burstguard.llm.exact_dedup import exact_copies, without_copies
 from burstguard.llm.near_dedup import near_duplicates, without_near_duplicates
@@ -79,3 +80,30 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_unrelated_documents_with_a_common_passage_are_not_read_again(spark, monkeypatch):
+    pick = random.Random(3)
+    passage = " ".join(pick.choices("abcdefghij", k=150))
+    own = lambda: " ".join(f"w{pick.randrange(10**6)}" for _ in range(110))
+    texts = [f"{passage} {own()}" for _ in range(600)]
+    texts += [f"{texts[0]} and more", f"{texts[1]} and more"]
+    read = []
+    sets = near_dedup._sets
+
+    def counted(scratch, docs, ids, words):
+        read.append(ids.distinct().count())
+        return sets(scratch, docs, ids, words)
+
+    monkeypatch.setattr(near_dedup, "_sets", counted)
+    found = near_duplicates(spark, spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in found.where("not kept").collect()} == {600: 0, 601: 1}
+    assert sum(read) <= 8
+
+
+def test_a_chain_across_components_is_found(spark):
+    words = [f"w{n}" for n in range(100)]
+    texts = [" ".join([*(f"x{m}" for m in range(8 * n)), *words[8 * n :]]) for n in range(6)]
+    texts = [t for t in texts for _ in range(3)]
+    found = near_duplicates(spark, spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), words=2)
+    assert {r.component_id for r in found.collect()} == {0}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
 from burstguard.llm.labelled import id_remainder, labelled_sample
+from burstguard.llm.scratch import Scratch
 from burstguard.llm.merges import RecentWords
 
 SAMPLE_ROWS = 20_000  # labelled documents used at most
@@ -175,9 +176,10 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, fold
     the condition ``fold`` holds.  Null and empty texts are scored as the zero vector; without
     any labels all scores are 0.5.  Repeated rows repeat their result.
     """
-    sample = labelled_sample(spark, docs, labels, "quality", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
-    vectors = Vectors(sample)
-    seen = _pooled(sample, vectors).collect()
+    with Scratch(spark) as scratch:
+        sample = labelled_sample(scratch, docs, labels, "quality", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
+        vectors = Vectors(sample)
+        seen = _pooled(sample, vectors).collect()
     network = Network(np.array([r["vector"] for r in seen]).reshape(len(seen), INPUTS), np.array([r["label"] for r in seen], float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
 from burstguard.llm.components import stored
+from burstguard.llm.scratch import Scratch
 
 RULES = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -67,7 +68,7 @@ def _place(char: Column) -> Column:
     return F.instr(F.lit(ALPHABET), char)
 
 
-def frequent_words(texts: DataFrame, least: int = 5, excess: int = 20) -> DataFrame:
+def frequent_words(scratch: Scratch, texts: DataFrame, least: int = 5, excess: int = 20) -> DataFrame:
     """Words in ``least`` texts or more that are no chance sequences of letters.
 
     Pieces of random strings look like words too.  In a large corpus each short one is in
@@ -77,7 +78,7 @@ def frequent_words(texts: DataFrame, least: int = 5, excess: int = 20) -> DataFr
     words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
     short = F.filter(words, lambda w: F.length(w).between(2, 19))
     seen = texts.select(F.explode(short).alias("word")).groupBy("word").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
-    seen = stored(texts.sparkSession, seen, "words")
+    seen = scratch.keep(seen, "words")
     sums = {r["size"]: r["texts"] for r in seen.groupBy(F.length("word").alias("size")).agg(F.sum("texts").alias("texts")).collect()}
     bars = F.lit([excess * sums.get(size, 0) / 26.0**size for size in range(20)])
     return seen.where(F.col("texts") >= F.get(bars, F.length("word"))).orderBy(F.desc("texts"), "word").limit(WORDS_KEPT).select("word")
@@ -97,7 +98,7 @@ def ordinary_strings(strings: DataFrame, words: DataFrame) -> DataFrame:
     return made.where(~F.col("strange") & (2 * F.col("long") >= F.length("value"))).select("value").unionByName(strings.where(~F.col("value").rlike("[A-Za-z]")))
 
 
-def markov_ratios(found: DataFrame, texts: DataFrame) -> list[float]:
+def markov_ratios(scratch: Scratch, found: DataFrame, texts: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary.
 
     Random strings are those of the rules in ``found``; ordinary ones are the frequent words
@@ -108,7 +109,7 @@ def markov_ratios(found: DataFrame, texts: DataFrame) -> list[float]:
     """
     size = len(ALPHABET) + 1
     values = lambda spans: found.select(F.explode(spans).alias("s")).select("s.value").distinct()
-    words = stored(texts.sparkSession, frequent_words(texts), "words")
+    words = scratch.keep(frequent_words(scratch, texts), "words")
     ordinary = ordinary_strings(values("strings"), words).unionByName(words.select(F.col("word").alias("value")))
     texts = values("rules").withColumn("random", F.lit(True)).unionByName(ordinary.withColumn("random", F.lit(False)))
     at = texts.where(F.length("value") > 1).select("random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("n"))
@@ -140,7 +141,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, keep: tuple[str, ...] = (
     kind comes last.  Null and empty texts have none; repeated rows repeat their result.
     """
     found = stored(spark, _candidates(docs.select("doc_id", *keep, whole_text().alias("text"))).drop("text"), "secrets")
-    ratios = markov_ratios(found, docs.select("text"))
+    with Scratch(spark) as scratch:
+        ratios = markov_ratios(scratch, found, docs.select("text"))
     random = F.filter("strings", lambda s: log_ratio(s["value"], ratios) >= LEAST_RATIO)
     return found.withColumn("secrets", F.array_sort(F.concat("rules", random))).drop("strings")
 
@@ -170,7 +172,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The models are learned from all texts first; the texts are then scanned once more,
     so no text has to be shuffled to meet its spans.
     """
-    ratios = markov_ratios(stored(spark, _candidates(docs.select(whole_text().alias("text"))).drop("text"), "secrets"), docs.select("text"))
+    with Scratch(spark) as scratch:
+        found = scratch.keep(_candidates(docs.select(whole_text().alias("text"))).drop("text"), "secrets")
+        ratios = markov_ratios(scratch, found, docs.select("text"))
     spans = _candidates(docs.select(F.struct(*docs.columns).alias("row"), whole_text().alias("text")))
     random = F.filter("strings", lambda s: log_ratio(s["value"], ratios) >= LEAST_RATIO)
     clean = masked(F.col("row.text"), F.array_sort(F.concat("rules", random)))

@@ -39,14 +39,16 @@ class ByteTokenizer:
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.tokens = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
             self.tokens[rank] = token
 
+        self.ids = encoding.encode_ordinary
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text behind a space."""
-        return [self._encoding.encode_ordinary(" " + text) for text in texts]
+        return [self.ids(" " + text) for text in texts]
 
 
 class PieceTokenizer:

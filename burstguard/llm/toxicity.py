@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstguard.llm.common import read_corpus_table, whole_text
-from burstguard.llm.components import stored
 from burstguard.llm.labelled import id_remainder, labelled_sample
 from burstguard.llm.merges import RecentWords
 from burstguard.llm.near_dedup import without_near_duplicates
+from burstguard.llm.scratch import Scratch
 
 SAMPLE_ROWS = 20_000  # labelled documents used at most for lexicon and model
 STEM = 4  # shortest word beginning in the lexicon
@@ -41,16 +41,17 @@ def learn_lexicon(sample: DataFrame, least: int = 5, purity: float = 0.97) -> li
     copies count once, since they share even their rarest words.  The sample is bounded, and
     so is the list.
     """
-    sample = stored(sample.sparkSession, without_near_duplicates(sample.sparkSession, sample.dropDuplicates(["text"]), words=2, percent=60), "labelled")
-    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    stems = sample.select("doc_id", "label", F.explode(words).alias("word")).select(
-        "doc_id", "label", F.explode(F.transform(F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(12))), lambda n: F.substr("word", F.lit(1), n))).alias("stem")
-    )
-    seen = stems.distinct().groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).where(F.col("texts") >= least)
-    seen = stored(sample.sparkSession, seen, "stems")
-    tested = seen.count()
-    pure = seen.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts"))).collect()
+    with Scratch(sample.sparkSession) as scratch:
+        sample = scratch.keep(without_near_duplicates(sample.sparkSession, sample.dropDuplicates(["text"]), words=2, percent=60), "labelled")
+        toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
+        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
+        stems = sample.select("doc_id", "label", F.explode(words).alias("word")).select(
+            "doc_id", "label", F.explode(F.transform(F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(12))), lambda n: F.substr("word", F.lit(1), n))).alias("stem")
+        )
+        seen = stems.distinct().groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).where(F.col("texts") >= least)
+        seen = scratch.keep(seen, "stems")
+        tested = seen.count()
+        pure = seen.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts"))).collect()
     counts = {r["stem"]: r["toxic"] for r in pure if log_chance(r["toxic"], r["texts"], toxic_share) < -np.log(tested)}
     terms = []
     for stem in sorted(counts):
@@ -219,25 +220,26 @@ class ToxicityModel:
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, fold: Column | None = None) -> ToxicityModel:
     """Learn from at most SAMPLE_ROWS labelled documents for which the condition ``fold`` holds."""
-    sample = labelled_sample(spark, docs, labels, "toxic", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
-    terms = learn_lexicon(sample)
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
-        for batch in batches:
-            found = {word for text in batch.column(0) for word in lexicon.misspelled(text.as_py())}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
-
-    clean = sample.where("label = 0").select("text").mapInArrow(near, "word string")
-    ordinary = frozenset(row["word"] for row in clean.distinct().collect())
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms, ordinary)
-        for batch in batches:
-            found = [features(text.as_py(), lexicon) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["label", "features"])
-
-    seen = sample.select("label", "text").mapInArrow(measure, "label int, features array<double>").collect()
+    with Scratch(spark) as scratch:
+        sample = labelled_sample(scratch, docs, labels, "toxic", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
+        terms = learn_lexicon(sample)
+
+        def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon = Lexicon(terms)
+            for batch in batches:
+                found = {word for text in batch.column(0) for word in lexicon.misspelled(text.as_py())}
+                yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+        clean = sample.where("label = 0").select("text").mapInArrow(near, "word string")
+        ordinary = frozenset(row["word"] for row in clean.distinct().collect())
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon = Lexicon(terms, ordinary)
+            for batch in batches:
+                found = [features(text.as_py(), lexicon) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["label", "features"])
+
+        seen = sample.select("label", "text").mapInArrow(measure, "label int, features array<double>").collect()
     x = np.array([row["features"] for row in seen]).reshape(len(seen), 4)
     weights = fit_logistic(x, np.array([row["label"] for row in seen], float))
     return ToxicityModel(terms, ordinary, weights.tolist())

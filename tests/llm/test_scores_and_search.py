@@ -12,9 +12,11 @@ import string
 import numpy as np
 
 from corpus_pipeline import hide_secrets, pack_sequences
-from burstguard.llm.packing import pack, packed_documents
+from burstguard.llm.common import tokenizer_bytes
+from burstguard.llm.packing import TextCutter, pack, packed_documents
 from burstguard.llm.quality import quality_scores
 from burstguard.llm.secret_scan import find_secrets, mask_secrets, written
+from burstguard.llm.token_alignment import ByteTokenizer
 from burstguard.llm.toxicity import Lexicon, learn_lexicon, learn_toxicity, toxicity_scores
 from burstguard.llm.vector_search import quantized, top_k
 
@@ -114,24 +116,35 @@ def test_without_labels_scores_are_even(spark):
 
 
 def test_packing_keeps_whole_texts_and_conflicts_apart(spark):
-    pick = random.Random(6)
-    texts = ["x" * pick.randint(0, 250) for _ in range(300)] + ["same"] * 5 + [None, ""]
+    pick, ranks = random.Random(6), tokenizer_bytes("byte_bpe_50k.tiktoken")
+    texts = [" a" * pick.randint(0, 250) for _ in range(300)] + ["same"] * 5 + [None, ""]
     rows = [(n, t, f"s{n % 7}" if n % 2 else "hot") for n, t in enumerate(texts)] + [(1, texts[1], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    packed = pack(docs, capacity=100, rows=64).toPandas()
+    packed = pack(docs, ranks, capacity=100, rows=64).toPandas()
     assert packed.groupby("bin_id")["size"].sum().max() <= 100
     lengths = packed.groupby("doc_id")["size"].sum()
-    assert all(lengths[n] == len(t or "") * (2 if n == 1 else 1) for n, t in enumerate(texts))
+    assert all(lengths[n] == (t or "").count("a") * (2 if n == 1 else 1) for n, t in enumerate(texts[:300]))
     packed["source"] = [None if n == 1 else rows[n][2] for n in packed.doc_id]
     assert packed.groupby(["bin_id", "source"]).size().max() == 1
     assert packed[packed.doc_id.between(300, 304)].bin_id.nunique() == 5
-    assert pack(docs.limit(0)).count() == 0
+    assert pack(docs.limit(0), ranks).count() == 0
+
+
+def test_parts_fit_their_tokens_in_any_language():
+    ranks, pick = tokenizer_bytes("byte_bpe_50k.tiktoken"), random.Random(8)
+    count = lambda text: len(ByteTokenizer(ranks).ids(text))
+    signs = ["word ", "été ", "日本語", "🙂", "x" * 9, "\n\n ", "Ω", "𒀀"]
+    for capacity in (4, 7, 50):
+        for text in ["", "🙂" * 30, *("".join(pick.choices(signs, k=120)) for _ in range(8))]:
+            parts = TextCutter(ranks, capacity).cut(text)
+            assert "".join(text[a:b] for a, b, _ in parts) == text
+            assert all(size == count(text[a:b]) <= capacity for a, b, size in parts)
 
 
 def test_near_copies_never_share_a_sequence(spark, tmp_path):
     base = " ".join(f"w{n}" for n in range(100))
-    rows = [(n, f"{base} end{n}", f"s{n}") for n in range(12)]
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(n, f"{base} end{n}", f"s{n}", 0, 0) for n in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, component_id long, cluster long").write.parquet(str(tmp_path / "documents.parquet"))
     assert packed_documents(spark, str(tmp_path)).select("bin_id").distinct().count() == 12
 
 
@@ -150,8 +163,9 @@ def test_sequences_hold_the_masked_texts(spark):
 def test_search_equals_brute_force(spark):
     pick = np.random.default_rng(7)
     vectors = {n: pick.normal(0, 0.2, 8).round(1).tolist() for n in range(700)}
-    odd = [(1000, None), (1001, [None] + [0.1] * 7), (1002, [float("nan")] * 8), (1003, [float("inf")] * 8), (1004, [])]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
+    odd = [(1000, None), (1001, [None] + [0.1] * 7), (1002, [float("nan")] * 8), (1003, [float("inf")] * 8), (1004, []), (None, [9.0] * 8)]
+    again = [(n, vectors[n]) for n in range(0, 700, 3)] * 3
+    table = spark.createDataFrame([*vectors.items(), *odd, *again], "vec_id long, embedding array<float>")
     rows = quantized(table)
     found = {}
     for r in top_k(rows, rows.where("vec_id % 50 = 0"), k=5, rows=64).orderBy("rank").collect():

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstguard.llm.common import read_corpus_table
+from burstguard.llm.common import read_corpus_table, tokenizer_bytes
 from burstguard.llm.components import stored
 from burstguard.llm.exact_dedup import without_copies
 from burstguard.llm.near_dedup import without_near_duplicates
 from burstguard.llm.packing import pack
+from burstguard.llm.scratch import Scratch
 from burstguard.llm.secret_scan import mask_secrets
 from burstguard.llm.toxicity import learn_toxicity, without_toxic
 
@@ -40,7 +41,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequences: the text of each part of each document, and where it lies."""
-    return pack(docs, texts=True)
+    return pack(docs, tokenizer_bytes("byte_bpe_50k.tiktoken"), texts=True)
 
 
 STAGES = [
@@ -55,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    with Scratch(spark) as scratch:
+        for name, stage in STAGES[:-1]:
+            docs = scratch.keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        return stored(spark, STAGES[-1][1](spark, docs, sf_dir), "sequences")

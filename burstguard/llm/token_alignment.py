@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -163,11 +163,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 TEXT_SCHEMA = "doc_id long, row long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, times: long>>"
 
 
-def aligned_texts(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+def aligned_texts(docs: DataFrame, ranks: bytes, model: bytes, written: Callable[[str], str] = str) -> DataFrame:
     """Each text's groups, figures and linked pairs of ids (TEXT_SCHEMA), one row per input row.
 
     ``ranks`` is a byte-level BPE file (side a), ``model`` a SentencePiece file (side b).
     Texts that are null or empty, or that one side doesn't spell as they are, have no tokens.
+    ``written`` says what to keep of the groups, which take several times the room of the text.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +179,7 @@ def aligned_texts(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
                 starts = np.searchsorted(found["text"], np.arange(len(part) + 1)).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(found["pair"]), pa.array(found["times"], pa.int64())], ["pair", "times"])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("row"), *(pa.array(found[f], pa.int64()) for f in Aligner.FIELDS), pa.array(found["groups"], pa.string()), pa.ListArray.from_arrays(pa.array(starts), pairs)],
+                    [part.column("doc_id"), part.column("row"), *(pa.array(found[f], pa.int64()) for f in Aligner.FIELDS), pa.array(map(written, found["groups"]), pa.string()), pa.ListArray.from_arrays(pa.array(starts), pairs)],
                     ["doc_id", "row", *Aligner.FIELDS, "groups", "links"],
                 )
 
@@ -193,7 +194,7 @@ def pair_counts(links: DataFrame) -> DataFrame:
     return counts.join(most, "a").select("pair", "texts", (F.col("texts") == F.col("most")).alias("usual"))
 
 
-def token_alignment(spark: SparkSession, docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+def token_alignment(spark: SparkSession, docs: DataFrame, ranks: bytes, model: bytes, written: Callable[[str], str] = str) -> DataFrame:
     """Alignment of each text, rated by how common its links are in the corpus.
 
     Adds to the columns of ``aligned_texts`` (without row and links) ``n_best``, the links to an
@@ -201,7 +202,7 @@ def token_alignment(spark: SparkSession, docs: DataFrame, ranks: bytes, model: b
     each link's pair, summed over the links.  Repeated rows count as texts of their own.
     """
     with Scratch(spark) as scratch:
-        texts = scratch.keep(aligned_texts(docs, ranks, model), "aligned")
+        texts = scratch.keep(aligned_texts(docs, ranks, model, written), "aligned")
         links = texts.select("row", F.inline("links"))
         rated = links.join(scratch.keep(pair_counts(links), "pairs"), "pair")
         best = F.sum(F.when(F.col("usual"), F.col("times")).otherwise(0))
@@ -213,6 +214,6 @@ def token_alignment(spark: SparkSession, docs: DataFrame, ranks: bytes, model: b
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level and the piece vocabulary cut every document, with a digest of the groups."""
     files = [tokenizer_bytes(name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
-    found = token_alignment(spark, read_corpus_table(spark, folder, "documents"), *files)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    digest = lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest()
+    found = token_alignment(spark, read_corpus_table(spark, folder, "documents"), *files, digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -17,6 +17,7 @@ Two parsers exist, as in the detectors that use them:
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -29,6 +30,9 @@ TEXT_FIELDS = ("type", "ip", "url")
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 
+# Marks the end of a parsed message.  It is new in every process, so no sender can know it.
+END_MARK = secrets.token_hex(16)
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
@@ -40,14 +44,14 @@ def parsed(value: Column | str = "value") -> Column:
 
     JSON white space may surround the object, but nothing may follow it.  The parser stops
     after the first JSON value, so the message is read as the only element of a list with an
-    end mark behind it.
+    end mark behind it.  A message that closes the list itself would have to bring the mark.
     """
     value = F.col(value) if isinstance(value, str) else value
-    listed = F.try_parse_json(F.concat(F.lit("[["), value, F.lit('],"end"]')))
+    listed = F.try_parse_json(F.concat(F.lit("[["), value, F.lit(f'],"{END_MARK}"]')))
 
     def only_object(v: Column) -> Column:
         first, second, end = (F.try_variant_get(v, path, "variant") for path in ("$[0][0]", "$[0][1]", "$[1]"))
-        whole = second.isNull() & (F.to_json(end) == '"end"')
+        whole = second.isNull() & (F.to_json(end) == f'"{END_MARK}"')
         return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
     return bound(listed, only_object)
@@ -130,6 +134,14 @@ def checked_click(value: str = "value") -> Column:
     return bound(parsed(text), fields)
 
 
+def own_members(value: Column) -> Column:
+    """The members of a JSON object without its string values and without nested members."""
+    string = r'"(?:[^"\\]|\\.)*+"'
+    members = F.regexp_extract(F.regexp_replace(value, rf"({string}\s*:)|{string}", "$1"), r"(?s)\{(.*)\}", 1)
+    levels = F.array_repeat(F.lit(0), F.regexp_count(members, F.lit(r"[\[{]")))
+    return F.aggregate(levels, members, lambda rest, _: F.regexp_replace(rest, r"[\[{][^\[\]{}]*+[\]}]", "null"))
+
+
 def literal_text(value: Column, v: Column, name: str) -> Column:
     """A field as it is written in the message: a string's content, a number's own digits.
 
@@ -137,9 +149,8 @@ def literal_text(value: Column, v: Column, name: str) -> Column:
     looked up in the text, next to the field's name.
     """
     text = field_text(v, name)
-    written = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'))
-    same = F.filter(written, lambda digits: digits.try_cast("double") == text.try_cast("double"))
-    return F.when(field_type(v, name).rlike("INT|DECIMAL|DOUBLE"), F.coalesce(F.get(same, F.lit(0)), text)).otherwise(text)
+    spelled = F.regexp_extract(own_members(value), rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    return F.when(field_type(v, name).rlike("INT|DECIMAL|DOUBLE"), F.coalesce(F.nullif(spelled, F.lit("")), text)).otherwise(text)
 
 
 def lenient_fields(v: Column, value: Column | str = "value") -> list[Column]:

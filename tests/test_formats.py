@@ -114,6 +114,7 @@ def test_state_decoding_and_round_trip(spark):
 def test_only_one_whole_json_object_is_a_message(spark):
     good = '{"type":"click","ip":"1","event_time":"5","url":"u"}'
     texts = {good: True, f" \t\n{good}\r\n": True, good + good: False, good + " junk}": False, good + "}": False, f"{good},{good}": False, f"[{good}]": False, "": False, "{}": True, "7": False}
+    texts |= {good + '],"end"] junk': False, good + '],"end"]': False, good + '],"x"],{}': False}
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     found = {r.value: r.ok for r in df.select("value", wire.parsed("value").isNotNull().alias("ok")).collect()}
     assert found == texts
@@ -125,7 +126,7 @@ def test_event_time_text_has_nothing_after_its_digits(spark):
 
 
 def test_lenient_numbers_keep_their_digits(spark):
-    texts = {'{"ip":1.50}': "1.50", '{"ip":1e3}': "1e3", '{"ip":7}': "7", '{"ip":"a\\tb"}': "a\tb", '{"ip":null}': None}
+    texts = {'{"x":[ {"ip" : 1.50}, 2],"y":{"ip":{}},"ip":1.5}': "1.5", '{"u":"a}{\\"ip\\":2","ip":0.10, "v":"]"}': "0.10", '{"x":{"ip":1.50},"ip":1.5}': "1.5", '{"ip":1.50,"x":{"ip":1.5}}': "1.50", '{"ip":1.50}': "1.50", '{"ip":1e3}': "1e3", '{"ip":7}': "7", '{"ip":"a\\tb"}': "a\tb", '{"ip":null}': None}
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     assert {r.value: r.ip for r in df.select("value", wire.lenient_click()["ip"].alias("ip")).collect()} == texts
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstguard.functions import wire
-from burstguard.streaming.snapshots import epoch_folder, start_batches
+from burstguard.streaming.layers import epoch_folder
+from burstguard.streaming.snapshots import start_batches
 from burstguard.streaming.sources import CLICK_COLUMNS, arrival_batch, checked_stream, rejected_stream
 
 
@@ -45,10 +46,8 @@ def start_reject_stream(
     messages: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Write the invalid messages of a stream, once each, with position, text and reason."""
-    writer = (
-        rejected_stream(messages)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(epoch_folder(quarantine_path, epoch))
+
+    return start_batches(rejected_stream(messages), process, checkpoint, available_now)

@@ -1,49 +1,47 @@
 """The streaming sliding detector: per-host state across micro-batches.
 
-Clicks are grouped by host and handed to a pandas state function
-(``applyInPandasWithState``).  The state of a host is its retained click
-histogram: the distinct click times within retention of its last-seen time,
-with their counts, so it is bounded by the retention period in milliseconds
-however many clicks a host sends.  There is no watermark and no timeout:
-late clicks are always labelled, as the detector's rule asks.
-
-A micro-batch may carry several arrival batches (``batch_id``); the state
-function walks them in rising order and decides once per (host, batch_id), so
-the labels equal those of a run with one arrival batch per micro-batch.
-
-The query checkpoints its read position and the state store, so a stopped
-query restarts where it left off with the same state.
+A micro-batch works on two levels.  Spark sums its clicks by host, arrival batch and
+millisecond; only these sums meet the hosts' state, which gives a verdict per host and
+batch; the verdicts are then joined back to the clicks.  However hot a host is, no task
+gathers its clicks.
+
+The state of a host is its retained click histogram: the distinct click times within
+retention of its last-seen time, with their counts, so it is bounded by the retention period
+in milliseconds.  There is no watermark and no timeout: late clicks are always labelled,
+as the detector's rule asks.  The states lie in a layered table, of which a micro-batch reads
+and writes only the buckets of its hosts.
+
+A micro-batch may carry several arrival batches (``batch_id``); they are walked in rising
+order with one decision per (host, batch_id), so the labels equal those of a run with one
+arrival batch per micro-batch.
+
+The query checkpoints its read position beside the states, so a stopped query restarts where
+it left off with the same state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from burstguard.operators.sliding import SEED_BATCH, click_histogram, on_host, timed_clicks
 from burstguard.rule import DEFAULT_RULE, Rule
+from burstguard.streaming.layers import LayeredTable, epoch_folder
+from burstguard.streaming.snapshots import start_batches
 
-STATE_SCHEMA = T.StructType(
+HOSTS_SCHEMA = T.StructType(
     [
+        T.StructField("ip", T.StringType()),
         T.StructField("times", T.ArrayType(T.LongType())),
         T.StructField("counts", T.ArrayType(T.LongType())),
         T.StructField("is_bot", T.BooleanType()),
-        T.StructField("detection_time", T.LongType()),
     ]
 )
-
-VERDICT_FIELDS = [
-    T.StructField("is_bot", T.BooleanType()),
-    T.StructField("detection_time", T.LongType()),
-    T.StructField("changed", T.BooleanType()),
-    T.StructField("retained", T.LongType()),
-]
+STEP_SCHEMA = "ip string, batch_id long, is_bot boolean, detection_time long, changed boolean, retained long, times array<long>, counts array<long>"
 
 
 def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, bool, int | None]:
@@ -67,70 +65,49 @@ def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.
     return times, counts, False, None
 
 
-def _merge(times: np.ndarray, counts: np.ndarray, new_times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    all_times = np.concatenate((times, new_times))
-    all_counts = np.concatenate((counts, np.ones(len(new_times), dtype=np.int64)))
-    uniq, inverse = np.unique(all_times, return_inverse=True)
-    return uniq, np.bincount(inverse, weights=all_counts).astype(np.int64)
+def _merge(times: np.ndarray, counts: np.ndarray, new_times: np.ndarray, new_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    uniq, inverse = np.unique(np.concatenate((times, new_times)), return_inverse=True)
+    return uniq, np.bincount(inverse, weights=np.concatenate((counts, new_counts))).astype(np.int64)
 
 
-def label_host(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Rule = DEFAULT_RULE) -> Iterator[pd.DataFrame]:
-    """State function: label one host's clicks of a micro-batch, batch by batch.
+def walk_host(rows: pd.DataFrame, rule: Rule = DEFAULT_RULE) -> pd.DataFrame:
+    """The verdict of one host after each of its arrival batches.
 
-    All of the host's rows of the micro-batch are read before any is labelled,
-    since the verdict covers the whole arrival batch.
+    ``rows`` holds the click histogram (times, counts) of each batch and, with the batch id
+    SEED_BATCH, what the host's state held before.  The last row also carries the new state.
     """
-    frames = [pdf for pdf in pdfs if len(pdf)]
-    if not frames:
-        return
-    clicks = pd.concat(frames, ignore_index=True)
-    if state.exists:
-        saved = state.get
-        times = np.asarray(saved[0], dtype=np.int64)
-        counts = np.asarray(saved[1], dtype=np.int64)
-        was_bot, was_detection = bool(saved[2]), saved[3]
-    else:
-        times = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        was_bot, was_detection = False, None
-    batch_ids = clicks["batch_id"].to_numpy(np.int64)
-    event_times = clicks["event_time"].to_numpy(np.int64)
-    order = np.argsort(batch_ids, kind="mergesort")
-    bounds = np.flatnonzero(np.diff(batch_ids[order])) + 1
-    is_bot = np.zeros(len(clicks), dtype=bool)
-    detection = np.full(len(clicks), np.nan)
-    changed = np.zeros(len(clicks), dtype=bool)
-    retained = np.zeros(len(clicks), dtype=np.int64)
-    for rows in np.split(order, bounds):
-        times, counts = _merge(times, counts, event_times[rows])
-        times, counts, flag, det = sliding_step(times, counts, rule)
-        is_bot[rows] = flag
-        if det is not None:
-            detection[rows] = det
-        changed[rows] = flag != was_bot
-        retained[rows] = counts.sum()
-        was_bot, was_detection = flag, det
-    state.update((times.tolist(), counts.tolist(), was_bot, was_detection))
-    yield clicks.assign(is_bot=is_bot, detection_time=pd.array(detection, dtype="Int64"), changed=changed, retained=retained)
-
-
-def label_stream(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Streaming labels: every timed click with its host's verdict after its arrival batch.
-
-    ``clicks`` is a streaming DataFrame with at least ``ip``, ``event_time`` and
-    ``batch_id``; all of its columns are kept.  Adds
-    ``is_bot``, ``detection_time``, ``changed`` (the verdict differs from the
-    host's previous one) and ``retained`` (clicks the host's state holds now).
+    times = counts = np.empty(0, np.int64)
+    was_bot, steps = False, []
+    for row in rows.sort_values("batch_id").itertuples():
+        if row.batch_id == SEED_BATCH:
+            times, counts, was_bot = row.times, row.counts, row.is_bot
+            continue
+        times, counts = _merge(times, counts, row.times, row.counts)
+        times, counts, flag, detection = sliding_step(times, counts, rule)
+        steps.append([row.ip, row.batch_id, flag, detection, flag != was_bot, counts.sum(), None, None])
+        was_bot = flag
+    if steps:
+        steps[-1][-2:] = times, counts
+    found = pd.DataFrame(steps, columns=[field.split()[0] for field in STEP_SCHEMA.split(", ")])
+    return found.astype({"detection_time": "Int64"})
+
+
+def host_steps(clicks: DataFrame, hosts: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Verdicts (STEP_SCHEMA) per host and arrival batch of timed clicks, given the hosts' state.
+
+    Spark counts the clicks per host, batch and millisecond first, so what reaches Python
+    depends on the time a host is active, not on how much it clicks.
     """
-    timed = clicks.where(clicks["event_time"].isNotNull())
-    labelled = T.StructType(timed.schema.fields + VERDICT_FIELDS)
+    sums = click_histogram(clicks, "batch_id").groupBy("ip", "batch_id").agg(F.collect_list(F.struct("event_time", "n")).alias("clicks"))
+    fresh = sums.select("ip", "batch_id", F.col("clicks.event_time").alias("times"), F.col("clicks.n").alias("counts"), F.lit(False).alias("is_bot"))
+    seen = clicks.select(F.col("ip").alias("host")).distinct()
+    known = hosts.join(seen, F.col("ip").eqNullSafe(F.col("host")), "left_semi").withColumn("batch_id", F.lit(SEED_BATCH))
+    return fresh.unionByName(known).groupBy("ip").applyInPandas(lambda rows: walk_host(rows, rule), STEP_SCHEMA)
 
-    def fn(key, pdfs, state):
-        return label_host(key, pdfs, state, rule)
 
-    return timed.groupBy("ip").applyInPandasWithState(
-        fn, labelled, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def host_table(spark: SparkSession, checkpoint: str) -> LayeredTable:
+    """The hosts' state (HOSTS_SCHEMA) of the stream that uses ``checkpoint``."""
+    return LayeredTable(spark, f"{checkpoint}/hosts", HOSTS_SCHEMA, ["ip"])
 
 
 def start_label_stream(
@@ -140,21 +117,33 @@ def start_label_stream(
     rule: Rule = DEFAULT_RULE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the sliding detector into a parquet sink, exactly once per micro-batch.
+    """Run the sliding detector; labels go to one folder per micro-batch under ``sink_path``.
 
-    The file sink commits each micro-batch in its metadata log together with
-    the checkpoint, so a retried or restarted micro-batch is never duplicated.
+    Each timed click keeps its columns and gets ``is_bot`` and ``detection_time``, its host's
+    verdict after the arrival batch, ``changed`` (the verdict differs from the host's previous
+    one) and ``retained`` (clicks the host's state holds now).  A retried micro-batch finds the
+    same state and overwrites its own folders, so no click is lost or doubled.
     """
-    writer = (
-        label_stream(clicks, rule)
-        .writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    hosts = host_table(clicks.sparkSession, checkpoint)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        hosts.begin(epoch)
+        timed = timed_clicks(batch)
+        steps = host_steps(timed, hosts.before(epoch, timed), rule).persist()
+        verdicts = steps.select("ip", "batch_id", "is_bot", "detection_time", "changed", "retained")
+        labels = timed.join(verdicts, on_host(timed, verdicts, "batch_id"))
+        labels = labels.select(timed["*"], *(verdicts[c] for c in verdicts.columns[2:]))
+        labels.write.mode("overwrite").parquet(epoch_folder(sink_path, epoch))
+        hosts.change(steps.where(F.col("times").isNotNull()), epoch)
+        steps.unpersist()
+
+    return start_batches(clicks, process, checkpoint, available_now)
+
+
+def host_states(hosts: DataFrame) -> DataFrame:
+    """What the detector knows of each host: its last click, kept clicks and verdict."""
+    kept = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    return hosts.select("ip", F.array_max("times").alias("last_seen"), kept.alias("retained_clicks"), "is_bot")
 
 
 def state_size(labels: DataFrame, batches: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ Two detectors use this layout:
   late-click cut-off of each arrival batch needs every host's clicks of the
   earlier batches, including those earlier in the same micro-batch;
 * the **state-table** detector, whose host state is the shared
-  ``ip -> state_json`` table that other jobs read and maintain.
+  ``ip -> state_json`` table that other jobs read and maintain.  Its micro-batches write
+  only the entries of their own hosts, as a new layer over the others.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from burstguard.functions.state_json import encode_state
 from burstguard.operators import sliding, tumbling
-from burstguard.plans.state_table import hosts_of, stored_times_of, upserted_table
+from burstguard.plans.state_table import hosts_of, maintained_table, merged_states, stored_times_of
 from burstguard.rule import DEFAULT_RULE, Rule
-from burstguard.sources.tables import HOST_STATES_SCHEMA, read_state_snapshot
+from burstguard.sources.tables import HOST_STATES_SCHEMA
+from burstguard.streaming.deliveries import POSITION, first_deliveries, in_blocks, seen_offsets, with_offsets
+from burstguard.streaming.layers import LayeredTable, epoch_folder
 
 BUCKET_STATE_SCHEMA = T.StructType(
     [
@@ -44,10 +48,6 @@ BUCKET_STATE_SCHEMA = T.StructType(
 )
 
 
-def epoch_folder(root: str, epoch: int) -> str:
-    return f"{root}/epoch={epoch:012d}"
-
-
 def newest_snapshot(spark: SparkSession, root: str, epoch: int, schema: T.StructType) -> DataFrame | None:
     """The newest complete snapshot under ``root`` written by an epoch before ``epoch``.
 
@@ -184,15 +184,30 @@ def start_batches(
 ) -> StreamingQuery:
     """Run ``process(batch, epoch)`` for every micro-batch, reading its source only once.
 
-    With ``available_now`` the stream stops after the rows present at its start.
+    Messages, known by their log position, are passed on at their first delivery only, and
+    only if their column ``wanted`` is true, where there is one.  With ``available_now`` the
+    stream stops after the rows present at its start.
     """
+    seen = seen_offsets(rows.sparkSession, f"{checkpoint}/seen-offsets") if set(POSITION) <= set(rows.columns) else None
 
     def once(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        known = None
+        if seen is not None:
+            batch.persist()
+            seen.begin(epoch)
+            known = seen.before(epoch, in_blocks(batch))
+            delivered, batch = batch, first_deliveries(batch, known)
+        fresh = batch.persist()
+        if "wanted" in fresh.columns:
+            batch = fresh.where("wanted").drop("wanted")
         try:
             process(batch, epoch)
+            if seen is not None:
+                seen.change(with_offsets(known, fresh), epoch)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
+            if seen is not None:
+                delivered.unpersist()
 
     writer = rows.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -235,34 +250,19 @@ def start_tumbling_stream(
 def state_table_micro_batch(
     clicks: DataFrame, table: DataFrame, rule: Rule = DEFAULT_RULE
 ) -> tuple[DataFrame, DataFrame]:
-    """Label one micro-batch from the host state table; return ``(labels, new_table)``."""
+    """Label one micro-batch from the host state table; return ``(labels, new entries of its hosts)``."""
     labels = sliding.sliding_labels(clicks, rule, seed=stored_times_of(hosts_of(clicks), table))
-    new_table = upserted_table(clicks, table, rule)
-    return labels, new_table
-
+    return labels, merged_states(clicks, table, rule).select("ip", encode_state().alias("state_json"))
 
-def read_host_table(
-    spark: SparkSession, initial_table: DataFrame, table_root: str, epoch: int
-) -> DataFrame:
-    """The host state table as the epochs before ``epoch`` left it, clicks without an ip included."""
-    table = newest_snapshot(spark, table_root, epoch, HOST_STATES_SCHEMA)
-    unnamed = newest_snapshot(spark, unnamed_host_root(table_root), epoch, HOST_STATES_SCHEMA)
-    table = initial_table if table is None else table.select("ip", "state_json")
-    return table if unnamed is None else table.unionByName(unnamed.select("ip", "state_json"))
 
+def host_table(spark: SparkSession, table_root: str, initial_table: DataFrame | None = None, rule: Rule = DEFAULT_RULE) -> LayeredTable:
+    """The host state table that a stream keeps under ``table_root``.
 
-def unnamed_host_root(table_root: str) -> str:
-    """Where the state of the clicks without an ip is kept; the shared table is keyed by ip."""
-    return f"{table_root}-without-ip"
-
-
-def write_host_table(table: DataFrame, table_root: str, epoch: int) -> None:
-    """Write a micro-batch's complete table: hosts with an ip, and the one without beside them."""
-    table.persist()
-    unnamed = F.col("ip").isNull()
-    table.where(unnamed).write.mode("overwrite").parquet(epoch_folder(unnamed_host_root(table_root), epoch))
-    table.where(~unnamed).write.mode("overwrite").parquet(epoch_folder(table_root, epoch))
-    table.unpersist()
+    Every micro-batch leaves a complete version of it: its hosts' new entries over all others.
+    The clicks without an ip have an entry of their own, which :func:`latest_table` leaves out.
+    """
+    initial = None if initial_table is None else maintained_table(initial_table, rule)
+    return LayeredTable(spark, table_root, HOST_STATES_SCHEMA, ["ip"], initial)
 
 
 def start_state_table_stream(
@@ -274,13 +274,14 @@ def start_state_table_stream(
     rule: Rule = DEFAULT_RULE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the state-table detector; each epoch writes labels and a complete table snapshot."""
+    """Run the state-table detector; each epoch writes its labels and its hosts' table entries."""
+    table = host_table(clicks.sparkSession, table_root, initial_table, rule)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        table = read_host_table(batch.sparkSession, initial_table, table_root, epoch)
-        labels, new_table = state_table_micro_batch(batch, table, rule)
+        table.begin(epoch)
+        labels, entries = state_table_micro_batch(batch, table.before(epoch, batch), rule)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_root, epoch))
-        write_host_table(new_table, table_root, epoch)
+        table.change(entries, epoch)
 
     return start_batches(clicks, process, checkpoint, available_now)
 
@@ -291,8 +292,5 @@ def read_epochs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete state-table snapshot under ``root``."""
-    snapshot = newest_snapshot(spark, root, 2**62, HOST_STATES_SCHEMA)
-    if snapshot is None:
-        return read_state_snapshot(spark, root + "/missing")
-    return snapshot
+    """The shared host state table as the last micro-batch left it."""
+    return host_table(spark, root).now().where(F.col("ip").isNotNull())

@@ -3,6 +3,9 @@
 In production the clicks come from the message topic (``kafka`` format, one
 JSON value per message); for replays and tests they come from files.  Both give
 the same streaming DataFrame shapes, so the detectors do not care.
+
+Message streams hold every delivery.  ``snapshots.start_batches``, which runs all streams of
+this package, removes redelivered copies and then the messages that aren't ``wanted``.
 """
 
 from __future__ import annotations
@@ -65,23 +68,14 @@ POSITION_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time"]
 CLICK_COLUMNS = ["type", "ip", "event_time", "url"]
 
 
-def distinct_positions(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a message (same partition and offset).
-
-    No watermark limits the state: partitions may lag behind each other by any time, and
-    a first delivery must never be taken for a late one.  The state holds one small entry
-    per position, so keep it in the RocksDB state store for long runs.
-    """
-    return messages.dropDuplicates(["kafka_partition", "kafka_offset"])
-
-
 def checked_stream(messages: DataFrame) -> DataFrame:
-    """One row per message position with ``click``, its text parsed once and checked."""
-    return distinct_positions(messages.withColumn("click", wire.checked_click()).drop("value"))
+    """Delivered messages with ``click``, their text parsed once and checked."""
+    return messages.withColumn("click", wire.checked_click()).drop("value")
 
 
-def _clicks(messages: DataFrame) -> DataFrame:
+def _clicks(messages: DataFrame, wanted: F.Column) -> DataFrame:
     return messages.select(
+        wanted.alias("wanted"),
         wire.position_id().alias("id"),
         *[F.col(f"click.{c}") for c in CLICK_COLUMNS],
         arrival_batch().alias("batch_id"),
@@ -90,18 +84,18 @@ def _clicks(messages: DataFrame) -> DataFrame:
 
 
 def strict_click_stream(messages: DataFrame) -> DataFrame:
-    """Valid messages, once each, as clicks with ids, arrival batches and log positions."""
-    return _clicks(checked_stream(messages).where(F.col("click.failure").isNull()))
+    """Messages as clicks with ids, arrival batches and log positions; ``wanted`` marks valid ones."""
+    return _clicks(checked_stream(messages), F.col("click.failure").isNull())
 
 
 def lenient_click_stream(messages: DataFrame) -> DataFrame:
-    """Any JSON-object message, once, as a click with id, arrival batch and log position."""
-    read = distinct_positions(messages.withColumn("click", wire.lenient_click()).drop("value"))
-    return _clicks(read.where(F.col("click").isNotNull()))
+    """Messages as clicks with ids, arrival batches and log positions; ``wanted`` marks JSON objects."""
+    return _clicks(messages.withColumn("click", wire.lenient_click()), F.col("click").isNotNull())
 
 
 def rejected_stream(messages: DataFrame) -> DataFrame:
-    """Invalid messages, once each, with their log position, text and the reason they fail."""
-    return checked_stream(messages).where(F.col("click.failure").isNotNull()).select(
-        *POSITION_COLUMNS, "click.original_message", F.col("click.failure").alias("reason")
+    """Messages with their log position, text and the reason they fail; ``wanted`` marks those that do."""
+    failure = F.col("click.failure")
+    return checked_stream(messages).select(
+        failure.isNotNull().alias("wanted"), *POSITION_COLUMNS, "click.original_message", failure.alias("reason")
     )

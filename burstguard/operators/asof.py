@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burstguard.operators.sliding import CHUNK_SPANS, chunked, click_histogram, timed_clicks
+from burstguard.operators.sliding import CHUNK_SPANS, bucket_start, chunked, click_histogram, timed_clicks
 from burstguard.rule import DEFAULT_RULE, Rule
 
 ACTIVATION_TIME_SCHEMA = T.StructType(
@@ -130,3 +130,27 @@ def asof_labels(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         verdicts, F.col("ip").eqNullSafe(F.col("v_ip")) & (F.col("event_time") == F.col("v_time")), "left"
     )
     return joined.select(*timed.columns, "is_bot", "detection_time")
+
+
+def bans_at(clicks: DataFrame, moments: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """The bans in force at given moments, which need not be clicks themselves.
+
+    ``moments`` has ``ip`` and ``at``.  Returns ``ip, at, detection_time`` for each distinct
+    moment at which the host's clicks up to then make it a bot.  A moment is looked up among
+    the activations and clicks of the retention period before it, never in a host's whole
+    history.
+    """
+    r = rule.retention_ms
+    histogram = click_histogram(clicks)
+    none, burst = F.lit(None), "struct<start:bigint,span_last:bigint>"
+    active = activation_times(histogram, rule).select("ip", F.col("tau").alias("at"), F.struct("start", "span_last").alias("burst"), none.cast("bigint").alias("click"))
+    clicked = histogram.select("ip", F.col("event_time").alias("at"), none.cast(burst).alias("burst"), F.col("event_time").alias("click"))
+    own = bucket_start("at", r)
+    known = active.unionByName(clicked).withColumn("asked", F.lit(False)).withColumn("chunk", F.explode(F.array(own, own + r)))
+    asked = moments.select("ip", "at").distinct().select("ip", "at", none.cast(burst).alias("burst"), none.cast("bigint").alias("click"), F.lit(True).alias("asked"), own.alias("chunk"))
+    upto = Window.partitionBy("ip", "chunk").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = known.unionByName(asked).select("ip", "at", "asked", F.max("burst").over(upto).alias("best"), F.max("click").over(upto).alias("last_click"))
+    inside = F.col("at") <= F.col("best.start") + rule.window_ms
+    detection = F.when(inside, F.col("last_click")).otherwise(F.col("best.span_last"))
+    banned = F.col("asked") & (F.col("best.start") >= F.col("at") - r) & (detection > F.col("at") - r)
+    return found.where(banned).select("ip", "at", detection.alias("detection_time"))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burstguard.operators.asof import asof_verdicts
+from burstguard.operators.asof import asof_verdicts, bans_at
 from burstguard.operators.sliding import bucket_start, burst_membership, click_histogram, sliding_labels, timed_clicks
+from burstguard.plans.ingest import strict_clicks
 from burstguard.plans.reports import hour_start
 from burstguard.rule import DEFAULT_RULE, Rule
-from burstguard.sources.tables import read_click_log
+from burstguard.sources.tables import read_click_log, read_click_messages
 
 DAY_MS = 86_400_000
 
@@ -132,3 +133,14 @@ def network_burst_report(spark: SparkSession, folder: str, rule: Rule = DEFAULT_
         "network", "hosts", "clicks", "burst_clicks", "host_burst_clicks",
         (F.col("burst_clicks") - F.col("host_burst_clicks")).alias("spread_clicks"),
     )
+
+
+def blocked_messages(spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Valid messages of the log whose host the decoded clicks show banned at their event time.
+
+    This is what a filter in front of the log would have kept out.
+    """
+    messages = strict_clicks(read_click_messages(spark, folder)).select("topic", "kafka_partition", "kafka_offset", "ip", "event_time")
+    clicks = read_click_log(spark, folder).where(F.col("ip").isNotNull())
+    bans = bans_at(clicks, messages.select("ip", F.col("event_time").alias("at")), rule)
+    return messages.join(bans.withColumnRenamed("at", "event_time"), ["ip", "event_time"]).select(*messages.columns, "detection_time")

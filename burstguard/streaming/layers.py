@@ -26,15 +26,17 @@ class LayeredTable:
 
     ``initial`` holds the rows before the first micro-batch.  Every ``fold_every`` epochs the
     layers are folded into a new base; ``buckets`` is the number of folders a layer can have.
+    Rows are dealt to the buckets by the columns ``by``, which are some or all of the keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], initial: DataFrame | None = None, fold_every: int = 20, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], initial: DataFrame | None = None, by: list[str] | None = None, fold_every: int = 20, buckets: int = 32):
         self.spark, self.root, self.schema, self.keys = spark, root, schema, keys
+        self.by = by or keys
         self.initial, self.fold_every, self.buckets = initial, fold_every, buckets
         self._written: set[tuple[str, int]] = set()  # layers this object wrote: base or changes, and epoch
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.by), F.lit(self.buckets)).cast("int")
 
     def _layers(self, kind: str, first: int, last: int) -> DataFrame:
         """Rows of the layers of epochs ``first`` to ``last``, with epoch and bucket."""
@@ -64,7 +66,7 @@ class LayeredTable:
     def before(self, epoch: int, of: DataFrame | None = None) -> DataFrame:
         """The table as the epochs before ``epoch`` left it; that epoch must have begun.
 
-        With ``of``, a frame that has the key columns, only the buckets of its keys are read.
+        With ``of``, a frame that has the columns ``by``, only the buckets of its rows are read.
         """
         return self._merged(epoch // self.fold_every * self.fold_every - 1, epoch - 1, of)
 

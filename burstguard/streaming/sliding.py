@@ -21,6 +21,8 @@ it left off with the same state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -116,6 +118,7 @@ def start_label_stream(
     checkpoint: str,
     rule: Rule = DEFAULT_RULE,
     available_now: bool = True,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Run the sliding detector; labels go to one folder per micro-batch under ``sink_path``.
 
@@ -123,6 +126,9 @@ def start_label_stream(
     verdict after the arrival batch, ``changed`` (the verdict differs from the host's previous
     one) and ``retained`` (clicks the host's state holds now).  A retried micro-batch finds the
     same state and overwrites its own folders, so no click is lost or doubled.
+
+    ``then(labels, epoch)`` can add a further step to each micro-batch.  It is repeated when the
+    micro-batch is.
     """
     hosts = host_table(clicks.sparkSession, checkpoint)
 
@@ -136,6 +142,8 @@ def start_label_stream(
         labels.write.mode("overwrite").parquet(epoch_folder(sink_path, epoch))
         hosts.change(steps.where(F.col("times").isNotNull()), epoch)
         steps.unpersist()
+        if then is not None:
+            then(batch.sparkSession.read.schema(labels.schema).parquet(epoch_folder(sink_path, epoch)), epoch)
 
     return start_batches(clicks, process, checkpoint, available_now)
 

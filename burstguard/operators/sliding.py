@@ -148,12 +148,16 @@ def detect_whole_history(clicks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFr
 def retained_histogram(histogram: DataFrame, last_seen: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Histogram rows within retention of their host's last-seen time.
 
-    ``last_seen`` has one row per host (``ip, last_seen``).  The join is a plain
-    equi-join on the host, so adaptive execution splits a hot host's partition.
+    ``last_seen`` has one row per host (``ip, last_seen``).  Retained clicks lie in the bucket
+    of the last-seen time or the one before it, with buckets as wide as the retention period.
+    The join is on host and bucket, so a host's older clicks are dropped where they are, and
+    no task gathers its history.
     """
-    joined = histogram.join(last_seen, on_host(histogram, last_seen), "inner").select(
-        histogram["*"], last_seen["last_seen"]
-    )
+    width = max(rule.retention_ms, 1)
+    last = bucket_start("last_seen", width)
+    ends = last_seen.withColumn("chunk", F.explode(F.array(last, last - width)))
+    dealt = histogram.withColumn("chunk", bucket_start("event_time", width))
+    joined = dealt.join(ends, on_host(dealt, ends, "chunk")).select(*(dealt[c] for c in histogram.columns), ends["last_seen"])
     return joined.where(F.col("event_time") >= F.col("last_seen") - rule.retention_ms)
 
 

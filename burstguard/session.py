@@ -8,6 +8,7 @@ temporary folder would vanish with the executor that wrote it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,12 +51,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
     always used as is.  Only an unconfigured session (a test or a laptop run)
-    gets a fresh local folder.
+    gets a fresh local folder; on a cluster a missing setting is an error, since other
+    machines could not read what is written to this one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="burstguard-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

@@ -21,10 +21,10 @@ it left off with the same state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +44,7 @@ HOSTS_SCHEMA = T.StructType(
     ]
 )
 STEP_SCHEMA = "ip string, batch_id long, is_bot boolean, detection_time long, changed boolean, retained long, times array<long>, counts array<long>"
+NONE = np.empty(0, np.int64)
 
 
 def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, bool, int | None]:
@@ -72,39 +73,51 @@ def _merge(times: np.ndarray, counts: np.ndarray, new_times: np.ndarray, new_cou
     return uniq, np.bincount(inverse, weights=np.concatenate((counts, new_counts))).astype(np.int64)
 
 
-def walk_host(rows: pd.DataFrame, rule: Rule = DEFAULT_RULE) -> pd.DataFrame:
-    """The verdict of one host after each of its arrival batches.
+def walk_hosts(batches: Iterator[pa.RecordBatch], rule: Rule = DEFAULT_RULE) -> Iterator[pa.RecordBatch]:
+    """The verdict of each host after each of its arrival batches, and then its new state.
 
-    ``rows`` holds the click histogram (times, counts) of each batch and, with the batch id
-    SEED_BATCH, what the host's state held before.  The last row also carries the new state.
+    The rows come by host and batch id.  They hold the click histogram (times, counts) of a
+    batch or, with the batch id SEED_BATCH, what the host's state held before.  Only one host's
+    state is in memory at a time.
     """
-    times = counts = np.empty(0, np.int64)
-    was_bot, steps = False, []
-    for row in rows.sort_values("batch_id").itertuples():
-        if row.batch_id == SEED_BATCH:
-            times, counts, was_bot = row.times, row.counts, row.is_bot
-            continue
-        times, counts = _merge(times, counts, row.times, row.counts)
-        times, counts, flag, detection = sliding_step(times, counts, rule)
-        steps.append([row.ip, row.batch_id, flag, detection, flag != was_bot, counts.sum(), None, None])
-        was_bot = flag
-    if steps:
-        steps[-1][-2:] = times, counts
-    found = pd.DataFrame(steps, columns=[field.split()[0] for field in STEP_SCHEMA.split(", ")])
-    return found.astype({"detection_time": "Int64"})
+    names = [field.split()[0] for field in STEP_SCHEMA.split(", ")]
+    types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    ip, times, counts, was_bot, begun = None, NONE, NONE, False, False
+    for batch in batches:
+        steps = []
+        histograms = [np.split(batch.column(c).flatten().to_numpy(), np.cumsum(batch.column(c).value_lengths().to_numpy())[:-1]) for c in ("times", "counts")]
+        for host, batch_id, flag, *new in zip(*(batch.column(c).to_pylist() for c in ("ip", "batch_id", "is_bot")), *histograms):
+            if host != ip or not begun:
+                if begun:
+                    steps.append((ip, None, was_bot, None, None, None, times, counts))
+                ip, times, counts, was_bot, begun = host, NONE, NONE, False, True
+            if batch_id == SEED_BATCH:
+                (times, counts), was_bot = new, flag
+                continue
+            times, counts = _merge(times, counts, *new)
+            times, counts, flag, detection = sliding_step(times, counts, rule)
+            steps.append((ip, batch_id, flag, detection, flag != was_bot, int(counts.sum()), None, None))
+            was_bot = flag
+        if steps:
+            yield table(steps)
+    if begun:
+        yield table([(ip, None, was_bot, None, None, None, times, counts)])
 
 
 def host_steps(clicks: DataFrame, hosts: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Verdicts (STEP_SCHEMA) per host and arrival batch of timed clicks, given the hosts' state.
 
-    Spark counts the clicks per host, batch and millisecond first, so what reaches Python
-    depends on the time a host is active, not on how much it clicks.
+    A row without batch_id holds a host's new state in times and counts.  Spark counts the
+    clicks per host, batch and millisecond first, so what reaches Python depends on the time a
+    host is active, not on how much it clicks.
     """
     sums = click_histogram(clicks, "batch_id").groupBy("ip", "batch_id").agg(F.collect_list(F.struct("event_time", "n")).alias("clicks"))
     fresh = sums.select("ip", "batch_id", F.col("clicks.event_time").alias("times"), F.col("clicks.n").alias("counts"), F.lit(False).alias("is_bot"))
     seen = clicks.select(F.col("ip").alias("host")).distinct()
     known = hosts.join(seen, F.col("ip").eqNullSafe(F.col("host")), "left_semi").withColumn("batch_id", F.lit(SEED_BATCH))
-    return fresh.unionByName(known).groupBy("ip").applyInPandas(lambda rows: walk_host(rows, rule), STEP_SCHEMA)
+    in_order = fresh.unionByName(known).repartition("ip").sortWithinPartitions("ip", "batch_id")
+    return in_order.mapInArrow(lambda batches: walk_hosts(batches, rule), STEP_SCHEMA)
 
 
 def host_table(spark: SparkSession, checkpoint: str) -> LayeredTable:

@@ -30,8 +30,8 @@ SLACK = 0.12  # estimates may fall short by this much, over four standard deviat
 BROADCAST_IDS = 1_000_000  # ids sent to every task at most, 8 MB; more are joined by shuffle
 
 _random = np.random.default_rng(20240607)
-_FACTORS = _random.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _random.integers(0, 2**63, MINIMA, np.uint64)
+_FACTORS = _random.integers(0, 2**31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, MINIMA, np.uint32)
 _PLACES = _random.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -56,10 +56,11 @@ def shingle_set(text: str, words: int) -> np.ndarray:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Minimum of the set under each universal hash function."""
     lowest = np.full(MINIMA, 2**32 - 1, np.uint32)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[None, at : at + 4096] * _FACTORS[:, None]
+    keys = (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(keys), 2048):
+        part = keys[None, at : at + 2048] * _FACTORS[:, None]
         part += _SHIFTS[:, None]
-        lowest = np.minimum(lowest, (part.min(axis=1) >> np.uint64(32)).astype(np.uint32))
+        lowest = np.minimum(lowest, part.min(axis=1))
     return lowest
 
 

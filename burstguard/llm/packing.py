@@ -114,8 +114,8 @@ def _cutter(ranks: bytes, capacity: int) -> TextCutter:
 
 
 def text_parts(docs: DataFrame, ranks: bytes, capacity: int, texts: bool) -> DataFrame:
-    """The parts of each text with their place; ``docs`` has doc_id, source, cluster and text."""
-    names = ["doc_id", "source", "cluster", "part", "start", "size", *["text"] * texts]
+    """The parts of each text with their place; ``docs`` has doc_id, source, equal and text."""
+    names = ["doc_id", "source", "equal", "part", "start", "size", *["text"] * texts]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _cutter(ranks, capacity)
@@ -130,28 +130,27 @@ def text_parts(docs: DataFrame, ranks: bytes, capacity: int, texts: bool) -> Dat
             columns = [*(same.column(c) for c in names[:3]), *(pa.array(x, pa.int64()) for x in (part, start, size)), *[pa.array(text, pa.string())] * texts]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(cut, "doc_id long, source string, cluster long, part long, start long, size long" + ", text string" * texts)
+    return docs.mapInArrow(cut, "doc_id long, source string, equal long, part long, start long, size long" + ", text string" * texts)
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, rows: int = 4096, texts: bool = False, cluster: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, rows: int = 4096, texts: bool = False, clusters: DataFrame | None = None) -> DataFrame:
     """Sequences of up to ``capacity`` tokens: bin_id, doc_id, part, start and size.
 
     Tokens are those of the byte-level BPE file ``ranks``.  Texts longer than a sequence are cut
     into parts at token borders; start says at which character of the text a part begins and size
     how many tokens it has.  With ``texts``, the column text holds the part itself.  Every row of
     ``docs`` is packed whole, repeated rows each on their own but never together; null and
-    empty texts take no room.  Copies are rows with the same value in the column ``cluster``, or
-    texts of equal content where it is null or not given.
+    empty texts take no room.  Copies are documents with the same ``cluster`` in ``clusters``
+    (doc_id, cluster; one row per doc_id), or texts of equal content where it has none.
 
     Parts are dealt at random into groups of about ``rows``, which are packed side by side;
     each group leaves at most a few sequences half empty.
     """
-    equal = F.xxhash64(whole_text())
-    copies = F.coalesce(F.col(cluster), equal) if cluster else equal
-    whole = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), copies.alias("cluster"), whole_text().alias("text"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64(whole_text()).alias("equal"), whole_text().alias("text"))
     parts = stored(docs.sparkSession, text_parts(whole, ranks, capacity, texts), "parts")
     groups = max(1, -(-parts.count() // rows))
-    dealt = parts.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "part"), F.lit(groups)))
+    known = parts.withColumn("cluster", F.lit(None).cast("long")) if clusters is None else parts.join(clusters, "doc_id", "left")
+    dealt = known.withColumn("cluster", F.coalesce("cluster", "equal")).drop("equal").withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "part"), F.lit(groups)))
     schema = PACK_SCHEMA + ", text string" * texts
 
     def place(items: pd.DataFrame) -> pd.DataFrame:
@@ -167,4 +166,4 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens, near copies apart."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
     groups = near_duplicates(spark, docs, words=2).select("doc_id", F.col("component_id").alias("cluster")).dropDuplicates(["doc_id"])
-    return pack(docs.join(groups, "doc_id", "left"), tokenizer_bytes("byte_bpe_50k.tiktoken"), cluster="cluster")
+    return pack(docs, tokenizer_bytes("byte_bpe_50k.tiktoken"), clusters=groups)

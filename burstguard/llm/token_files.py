@@ -37,51 +37,60 @@ BLOCK_SCHEMA = (
 MARKS = string.punctuation.replace("'", "")  # what may follow a word without changing its tokens
 
 
-def _pairs_without_overlap(hit: np.ndarray) -> np.ndarray:
-    """Positions to replace: of neighbouring hits every second one, from the left."""
-    at = np.flatnonzero(hit)
-    if not len(at):
-        return at
-    fresh = np.concatenate([[True], np.diff(at) > 1])
-    run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-    return at[(np.arange(len(at)) - run_start) % 2 == 0]
-
-
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 24) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, least: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: (rules as pairs of symbols, remaining symbols).
 
-    Symbols from ``first_rule`` on are nonterminals, in the order of their rules.  Each
-    of at most ``rounds`` rounds replaces all pairs that occur ``least`` times or more;
-    more rounds compress better and take longer.
+    Symbols from ``first_rule`` on are nonterminals, in the order of their rules.  Of pairs
+    that overlap, the one that occurs more often is replaced.  All that can be replaced side by
+    side are replaced in one pass, and passes go on until no pair occurs ``least`` times: a
+    rule takes the space of three symbols, so rarer pairs save none.
+
+    A pair that has become rare stays rare, so a pass looks only at the places of frequent
+    pairs and at those next to new symbols.  Links from symbol to symbol skip what was replaced.
     """
-    symbols, rules, made = ids.astype(np.int64), [np.empty((0, 2), np.int64)], first_rule
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pair = symbols[:-1] << 32 | symbols[1:]
-        slot = (symbols[:-1] * 40503 + symbols[1:]) & 0xFFFFF
-        common = np.flatnonzero((np.bincount(slot) >= least)[slot])  # all frequent pairs and few others
-        code, pairs = pd.factorize(pair[common])
-        frequent = np.flatnonzero(np.bincount(code) >= least)
-        if not len(frequent):
-            break
-        number = np.full(len(pairs), -1)
-        number[frequent] = made + np.arange(len(frequent))
-        new = np.full(len(pair), -1)
-        new[common] = number[code]
-        at = _pairs_without_overlap(new >= 0)
-        symbols[at] = new[at]
-        symbols = np.delete(symbols, at + 1)
-        rules.append(np.stack([pairs[frequent] >> 32, pairs[frequent] & 0xFFFFFFFF], axis=1))
-        made += len(frequent)
-    return np.concatenate(rules), symbols
+    end = len(ids)
+    symbols = np.append(ids.astype(np.int64), -1)
+    after, before = np.arange(1, end + 2), np.arange(-1, end)
+    gone = np.zeros(end + 1, bool)
+    rules, made = [np.empty((0, 2), np.int64)], first_rule
+    at = np.arange(end - 1)
+    while len(at):
+        slot = (symbols[at] * 40503 + symbols[after[at]]) % (4 * len(at) + 1)
+        at = at[(np.bincount(slot) >= least)[slot]]  # all frequent pairs and few others
+        left, right = symbols[at], symbols[after[at]]
+        joined = np.append(False, after[at[:-1]] == at[1:])  # to the place before
+        run = np.flatnonzero(~(joined & (left == right) & (np.append(-1, left[:-1]) == left)))
+        odd = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 1  # in runs of one symbol
+        code, pairs = pd.factorize(left << 32 | right)
+        times = np.bincount(code[~odd], minlength=len(pairs))
+        rank = np.empty(len(pairs), np.int64)  # 0 is the most frequent pair
+        rank[np.argsort(-times, kind="stable")] = np.arange(len(pairs))
+        frequent = times[code] >= least
+        ranks = np.where(frequent & ~odd, rank[code], len(pairs))
+        lower = lambda other: ranks < np.where(other[1], other[0], len(pairs))
+        first = lower((np.append(0, ranks[:-1]), joined)) & lower((np.append(ranks[1:], 0), np.append(joined[1:], False)))
+        used = np.bincount(code[first], minlength=len(pairs)) >= least
+        first &= used[code]
+        new = at[first]
+        second = after[new]
+        symbols[new] = (made - 1 + np.cumsum(used))[code[first]]
+        gone[second] = True
+        after[new] = after[second]
+        before[after[new]] = new
+        rules.append(np.stack([pairs[used] >> 32, pairs[used] & 0xFFFFFFFF], axis=1))
+        made += int(used.sum())
+        near = np.zeros(end + 1, bool)  # the last place is no pair's, and also stands before the first
+        near[at[frequent]] = near[new] = near[before[new]] = True
+        at = np.flatnonzero(near & ~gone)
+        at = at[after[at] < end]
+    return np.concatenate(rules), symbols[:-1][~gone[:-1]]
 
 
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """Number of ids each nonterminal stands for."""
     lengths = np.ones(len(rules), np.int64)
     done = 0
-    while done < len(rules):  # a round's rules refer to earlier rounds only
+    while done < len(rules):  # a pass's rules refer to earlier passes only
         deepest = rules[done:].max(axis=1) - first_rule
         late = np.flatnonzero(deepest >= done)
         end = done + int(late[0]) if len(late) else len(rules)
@@ -114,17 +123,15 @@ class TokenBlock:
         first, last = np.searchsorted(self.ends, [start, stop - 1], side="right")
         symbols = self.symbols[first : last + 1]
         skipped = int(self.ends[first - 1]) if first else 0
-        while True:
-            inner = np.flatnonzero(symbols >= self.first_rule)
-            if not len(inner):
-                break
-            times = np.ones(len(symbols), np.int64)
-            times[inner] = 2
-            left = (np.cumsum(times) - times)[inner]
-            pairs = self.rules[symbols[inner] - self.first_rule]
-            symbols = np.repeat(symbols, times)
-            symbols[left], symbols[left + 1] = pairs[:, 0], pairs[:, 1]
-        return symbols[start - skipped : stop - skipped].astype("<u4")
+        ids = np.empty(int(self.ends[last]) - skipped, "<u4")
+        places = self.ends[first : last + 1] - self._sizes(symbols) - skipped
+        while len(symbols):
+            inner = symbols >= self.first_rule
+            ids[places[~inner]] = symbols[~inner]
+            pairs, places = self.rules[symbols[inner] - self.first_rule], places[inner]
+            symbols = np.concatenate([pairs[:, 0], pairs[:, 1]])
+            places = np.concatenate([places, places + self._sizes(pairs[:, 0])])
+        return ids[start - skipped : stop - skipped]
 
 
 class LibraryEncoder:

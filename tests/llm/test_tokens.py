@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,3 +104,19 @@ def test_word_ids_equal_the_library():
     for text in [*words, " ".join(words), "a<|endoftext|>", "end.<|endoftext|>.", "a b.", "it's. we'll! x.'s"]:
         ids = encoder.library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text[:40]
+
+
+def test_compression_goes_on_until_no_pair_saves_space():
+    pick = np.random.default_rng(8)
+    passage = pick.integers(0, 50, 700)
+    cases = [[], [5], [5] * 1000, [1, 2, 1] * 30, np.concatenate([passage, pick.integers(0, 50, 99)] * 9), pick.integers(0, 3, 5000)]
+    for case in cases:
+        ids = np.array(case, "<u4")
+        rules, symbols = token_files.compress(ids, first_rule=50)
+        lengths = token_files.expansion_lengths(rules, 50)
+        block = token_files.TokenBlock(50, *(x.astype("<u4").tobytes() for x in (rules, lengths, symbols)))
+        assert (block.read(0, len(ids)) == ids).all()
+        assert all((block.read(a, a + 7) == ids[a : a + 7]).all() for a in range(0, len(ids) - 7, 61))
+        pairs = Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if a != b)
+        assert max(pairs.values(), default=0) < 4
+        assert len(symbols) + 3 * len(rules) <= len(ids)

@@ -1,10 +1,12 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
-Each word that the sample knows has a sparse random index vector.  So has each form of
-words (case, digits and signs), whose vector adds the index vectors of its neighbours in the
-sample.  A document is the mean of its words' vectors beside the mean of their forms' vectors:
-the first tells what it says, the second how it is written.  A two-layer network scores it,
-and its probabilities are calibrated by a temperature.
+Each word has a sparse random index vector, found by hashing it.  Its word vector adds the
+index vectors of its neighbours in the whole corpus, so words that keep the same company have
+similar vectors, also those that no labelled document holds.  Forms of words (case, digits and
+signs) have such vectors too, learned from the labelled sample.  A document is the mean of its
+words' vectors beside the mean of their forms' vectors: the first tells what it says, the
+second how it is written.  A two-layer network scores it, and its probabilities are calibrated
+by a temperature.
 """
 
 from __future__ import annotations
@@ -28,16 +30,19 @@ from burstguard.llm.merges import RecentWords
 SAMPLE_ROWS = 20_000  # labelled documents used at most
 SIZE = 128  # of the vectors
 INPUTS = 2 * SIZE  # forms, then words
-WORDS_KEPT = 50_000  # most frequent words of the sample
+BUCKETS = 1 << 15  # of words; words of one bucket share a vector
+SHARES = 64  # parts of the table of word vectors, summed apart
+SLICE = 200_000  # words whose neighbours are added at a time
 WORD = re.compile(r"[^\W\d_]+")
 SPARSE = 6  # entries of an index vector that are not zero
+COMPANY = 2.0  # weight of a word's neighbours against its own index vector
 AGAIN = "again"  # form of a word that repeats the one before it
 
 
 def form(word: str) -> str:
     """The word with runs of capitals, small letters and digits as X, x and 9, repeats once."""
     shape = re.sub(r"[^\W\d_]+", lambda m: "X" if len(m[0]) > 1 and m[0].isupper() else "x", word)
-    return re.sub(r"(.)\1+", r"\1", re.sub(r"\d+", "9", shape))[:12]
+    return re.sub(r"(.)\1+", r"\1", re.sub(r"\d+", "9", shape))
 
 
 def index_vector(name: str) -> np.ndarray:
@@ -79,21 +84,67 @@ def learn_vectors(sample: DataFrame, least: int = 50) -> dict[str, np.ndarray]:
     return {name: index_vector(name) + v / (np.linalg.norm(v) or 1) for name, v in context.items()}
 
 
-def learn_words(sample: DataFrame, least: int = 5) -> list[str]:
-    """The most frequent words that ``least`` texts of the sample or more hold."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    seen = sample.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= least)
-    return [r["word"] for r in seen.orderBy(F.desc("count"), "word").limit(WORDS_KEPT).collect()]
+_buckets = RecentWords(lambda word: xxhash.xxh64_intdigest(word) % BUCKETS)
+
+
+def word_buckets(text: str) -> np.ndarray:
+    """Buckets of all words of a text, in order."""
+    return np.array(_buckets.of(WORD.findall(text.lower())), np.int64)
+
+
+def sparse_indexes() -> tuple[np.ndarray, np.ndarray]:
+    """Where the index vector of each bucket is not zero, and the signs there."""
+    random = np.random.default_rng(7)
+    step = SIZE // SPARSE
+    return random.integers(0, step, (BUCKETS, SPARSE)) + np.arange(SPARSE) * step, random.choice([-1, 1], (BUCKETS, SPARSE))
+
+
+def learn_words(docs: DataFrame) -> np.ndarray:
+    """Word vectors of all buckets, from the neighbours of every word of ``docs``.
+
+    Each task sums up one table of fixed size, and as many tasks run as the cluster has cores,
+    so what is shuffled doesn't grow with the corpus.  The sums are whole numbers: their order
+    doesn't matter.
+    """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, signs = sparse_indexes()
+        total = np.zeros(BUCKETS * SIZE, np.int64)
+
+        def add(words: np.ndarray) -> None:
+            for start in range(0, len(words) - 1, SLICE):
+                part = words[start : start + SLICE + 1]
+                for one, other in ((part[:-1], part[1:]), (part[1:], part[:-1])):
+                    np.add.at(total, (one[:, None] * SIZE + places[other]).ravel(), signs[other].ravel())
+
+        for batch in batches:
+            for text in batch.column(0):
+                add(word_buckets(text.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array(range(SHARES), pa.int32()), pa.array([part.tobytes() for part in np.split(total, SHARES)])], ["share", "sums"])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for share, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[share] = total.get(share, 0) + np.frombuffer(part.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())], ["share", "sums"])
+
+    schema = "share int, sums binary"
+    tables = docs.select(whole_text()).coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(neighbours, schema)
+    parts = {r["share"]: np.frombuffer(r["sums"], np.int64) for r in tables.repartition("share").mapInArrow(sums, schema).toLocalIterator()}
+    context = np.concatenate([parts.get(n, np.zeros(BUCKETS * SIZE // SHARES)) for n in range(SHARES)]).reshape(BUCKETS, SIZE)
+    places, signs = sparse_indexes()
+    vectors = context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1) * COMPANY * SPARSE**0.5
+    np.put_along_axis(vectors, places, np.take_along_axis(vectors, places, 1) + signs, 1)
+    return vectors.astype(np.float16)
 
 
 class Vectors:
-    """Vectors of the forms and of the words of a sample; small enough for every task."""
+    """Vectors of the sample's forms and of all words; of a size that every task can hold."""
 
-    def __init__(self, sample: DataFrame):
+    def __init__(self, sample: DataFrame, docs: DataFrame):
         self.forms = learn_vectors(sample)
-        words = learn_words(sample)
-        self.places = {word: n for n, word in enumerate(words)}
-        self.words = np.array([*map(index_vector, words), np.zeros(SIZE)], np.int8)  # the last is for unknown words
+        self.words = learn_words(docs)
 
 
 class Pooling:
@@ -101,7 +152,7 @@ class Pooling:
 
     def __init__(self, vectors: Vectors):
         self.vectors = dict(vectors.forms)
-        self.places, self.words = vectors.places, vectors.words.astype(np.float64)
+        self.words = vectors.words.astype(np.float32)
 
     def vector(self, name: str) -> np.ndarray:
         found = self.vectors.get(name)
@@ -116,9 +167,8 @@ class Pooling:
         total = repeats * self.vector(AGAIN)
         for name, count in Counter(forms).items():
             total = total + count * self.vector(name)
-        unknown = len(self.places)
-        words = [self.places.get(word, unknown) for word in WORD.findall(text.lower())]
-        found, counts = np.unique(np.array(words, int), return_counts=True)
+        words = word_buckets(text)
+        found, counts = np.unique(words, return_counts=True)
         return np.concatenate([total / max(1, len(forms)), counts @ self.words[found] / max(1, len(words))])
 
 
@@ -163,24 +213,25 @@ def _pooled(rows: DataFrame, vectors: Vectors) -> DataFrame:
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pooling = Pooling(vectors)
         for batch in batches:
-            found = [pooling.pooled(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["label", "vector"])
+            found = [pooling.pooled(text.as_py()).astype(np.float32).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["label", "vector"])
 
-    return rows.select("label", "text").mapInArrow(pool, "label int, vector array<double>")
+    return rows.select("label", "text").mapInArrow(pool, "label int, vector binary")
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, fold=None) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of each row of ``docs``.
 
-    Vectors and network are learned from at most SAMPLE_ROWS labelled documents for which
-    the condition ``fold`` holds.  Null and empty texts are scored as the zero vector; without
+    The network and the forms' vectors are learned from at most SAMPLE_ROWS labelled documents
+    for which the condition ``fold`` holds, the words' vectors from all texts.  Null and empty texts are scored as the zero vector; without
     any labels all scores are 0.5.  Repeated rows repeat their result.
     """
     with Scratch(spark) as scratch:
         sample = labelled_sample(scratch, docs, labels, "quality", F.lit(True) if fold is None else fold, SAMPLE_ROWS)
-        vectors = Vectors(sample)
+        vectors = Vectors(sample, docs)
         seen = _pooled(sample, vectors).collect()
-    network = Network(np.array([r["vector"] for r in seen]).reshape(len(seen), INPUTS), np.array([r["label"] for r in seen], float))
+    inputs = np.frombuffer(b"".join(r["vector"] for r in seen), np.float32).reshape(len(seen), INPUTS)
+    network = Network(inputs.astype(float), np.array([r["label"] for r in seen], float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pooling = Pooling(vectors)

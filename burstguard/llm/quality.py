@@ -35,7 +35,6 @@ SHARES = 64  # parts of the table of word vectors, summed apart
 SLICE = 200_000  # words whose neighbours are added at a time
 WORD = re.compile(r"[^\W\d_]+")
 SPARSE = 6  # entries of an index vector that are not zero
-COMPANY = 2.0  # weight of a word's neighbours against its own index vector
 AGAIN = "again"  # form of a word that repeats the one before it
 
 
@@ -134,7 +133,7 @@ def learn_words(docs: DataFrame) -> np.ndarray:
     parts = {r["share"]: np.frombuffer(r["sums"], np.int64) for r in tables.repartition("share").mapInArrow(sums, schema).toLocalIterator()}
     context = np.concatenate([parts.get(n, np.zeros(BUCKETS * SIZE // SHARES)) for n in range(SHARES)]).reshape(BUCKETS, SIZE)
     places, signs = sparse_indexes()
-    vectors = context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1) * COMPANY * SPARSE**0.5
+    vectors = context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1) * SPARSE**0.5
     np.put_along_axis(vectors, places, np.take_along_axis(vectors, places, 1) + signs, 1)
     return vectors.astype(np.float16)
 

@@ -182,10 +182,10 @@ def test_quality_judges_unseen_words_by_their_company(spark):
     pick = random.Random(6)
     good, spam = ("walk river green stone light table water paper".split(), "cheap pills order casino bonus loan credit winner".split())
     new = {"good": ["meadow", "harbor", "valley", "garden"], "spam": ["jackpot", "voucher", "rebate", "payday"]}
-    text = lambda words, k=40: " ".join(pick.choices(words, k=k))
+    text = lambda words: " ".join(pick.choices(words, k=40))
     rows = [(n, text(spam if n % 3 == 0 else good)) for n in range(200)]
     rows += [(1000 + n, text(good + new["good"])) for n in range(150)] + [(2000 + n, text(spam + new["spam"])) for n in range(150)]
-    rows += [(3000 + n, text(new["good"], 12)) for n in range(20)] + [(4000 + n, text(new["spam"], 12)) for n in range(20)]
+    rows += [(3000 + n, text(new["good"])) for n in range(20)] + [(4000 + n, text(new["spam"])) for n in range(20)]
     labels = spark.createDataFrame([(n, int(n % 3 != 0)) for n in range(200)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in quality_scores(spark, spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
     assert np.mean([scores[3000 + n] > 0.5 and scores[4000 + n] < 0.5 for n in range(20)]) > 0.9

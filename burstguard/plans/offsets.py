@@ -74,3 +74,16 @@ def messages_after_commit(spark: SparkSession, folder: str, group: str = STATE_T
     """The messages a consumer group has not consumed yet."""
     pending = unconsumed(read_click_messages(spark, folder), read_consumer_offsets(spark, folder), group)
     return distinct_messages(pending).select("kafka_partition", "kafka_offset", "kafka_time", "value")
+
+
+def split_at_commits(msgs: DataFrame, commits: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """The messages below a group's offsets in force, and those at or after them.
+
+    Offsets count by topic and partition; partitions without a commit are in neither part.
+    """
+    keys = ["topic", "kafka_partition"]
+    latest = F.max(F.struct("commit_time", "committed_offset"))["committed_offset"]
+    in_force = commits.where(F.col("group_id") == group).groupBy(*keys).agg(latest.alias("committed"))
+    placed = msgs.join(in_force, keys)
+    consumed = F.col("kafka_offset") < F.col("committed")
+    return placed.where(consumed).select(*msgs.columns), placed.where(~consumed).select(*msgs.columns)

@@ -1,7 +1,7 @@
 """First deliveries of messages, known by ranges of the offsets seen so far.
 
 A log delivers messages again after failures, at any later time.  Instead of one entry per
-message, the offsets seen are kept as ranges, by partition and block of offsets.  A block
+message, the offsets seen are kept as ranges, by topic, partition and block of offsets.  A block
 that has come in whole is a single range, however many messages it holds.
 """
 
@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from burstguard.streaming.layers import LayeredTable
 
-POSITION = ["kafka_partition", "kafka_offset"]
+POSITION = ["topic", "kafka_partition", "kafka_offset"]
 BLOCK = 100_000  # offsets
-KEYS = ["kafka_partition", "block"]
+KEYS = ["topic", "kafka_partition", "block"]
 
 RANGES_SCHEMA = T.StructType(
     [
+        T.StructField("topic", T.StringType()),
         T.StructField("kafka_partition", T.IntegerType()),
         T.StructField("block", T.LongType()),
         T.StructField("ranges", T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())]))),

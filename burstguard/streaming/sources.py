@@ -64,7 +64,7 @@ def arrival_batch(kafka_time: str = "kafka_time") -> F.Column:
     return F.floor(F.unix_millis(F.col(kafka_time)) / F.lit(ARRIVAL_BATCH_MS)).cast("bigint")
 
 
-POSITION_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time"]
+POSITION_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_time"]
 CLICK_COLUMNS = ["type", "ip", "event_time", "url"]
 
 

@@ -19,6 +19,7 @@ from burstguard.streaming.layers import LayeredTable
 from burstguard.streaming.sessions import SessionTables
 
 NUMBERS = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType())])
+PARTS = [("a", 0), ("a", 1), ("b", 1)]  # topics and partitions
 CLICKS = "id string, ip string, event_time long, url string, batch_id long"
 
 
@@ -46,14 +47,14 @@ def test_seen_offsets_are_a_few_ranges(spark, tmp_path):
     deliveries = [[*range(0, 50), *range(80, 100), 3, 3], [*range(40, 85), 99_999, 100_000], [0, 60, 100, 100_000, 250_000]]
     passed = Counter()
     for epoch, offsets in enumerate(deliveries):
-        messages = spark.createDataFrame([(p, o) for o in offsets for p in (0, 1)], "kafka_partition int, kafka_offset long")
+        messages = spark.createDataFrame([(t, p, o) for o in offsets for t, p in PARTS], "topic string, kafka_partition int, kafka_offset long")
         seen.begin(epoch)
         known = seen.before(epoch, in_blocks(messages))
         fresh = first_deliveries(messages, known)
         passed.update(map(tuple, fresh.collect()))
         seen.change(with_offsets(known, fresh), epoch)
-    assert passed == Counter((p, o) for o in set(sum(deliveries, [])) for p in (0, 1))
-    ranges = {(r.block): [tuple(x) for x in r.ranges] for r in seen.now().where("kafka_partition = 1").collect()}
+    assert passed == Counter((t, p, o) for o in set(sum(deliveries, [])) for t, p in PARTS)
+    ranges = {(r.block): [tuple(x) for x in r.ranges] for r in seen.now().where("topic = 'a' and kafka_partition = 1").collect()}
     assert ranges == {0: [(0, 100), (99_999, 99_999)], 1: [(100_000, 100_000)], 2: [(250_000, 250_000)]}
 
 

@@ -18,7 +18,7 @@ from burstguard.llm.quality import quality_scores
 from burstguard.llm.secret_scan import find_secrets, mask_secrets, written
 from burstguard.llm.token_alignment import ByteTokenizer
 from burstguard.llm.toxicity import Lexicon, learn_lexicon, learn_toxicity, toxicity_scores
-from burstguard.llm.vector_search import quantized, top_k
+from burstguard.llm.vector_search import block_scores, quantized, top_k
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -178,6 +178,19 @@ def test_search_equals_brute_force(spark):
     assert set(found) == set(range(0, 700, 50))
 
 
+def test_best_scores_carry_on_over_matrices(spark):
+    pick = np.random.default_rng(8)
+    for largest in (3, 2**29):  # many ties, and products too large for doubles
+        vectors, ids = pick.integers(-largest, largest, (900, 6)), pick.permutation(900)
+        queries, found = vectors[::90], None
+        for at in range(0, 900, 300):
+            found = block_scores(queries, ids[::90], vectors[at : at + 300], ids[at : at + 300], 4, found, block=32)
+            assert len(found[0]) == 4 * len(queries)  # no more than the best ones are kept
+        scores = queries @ vectors.T
+        want = [sorted((-int(s), int(i)) for s, i in zip(scores[n], ids) if i != ids[90 * n])[:4] for n in range(len(queries))]
+        assert [(r, -s, i) for r, i, s in zip(*(x.tolist() for x in found))] == [(n, *hit) for n, best in enumerate(want) for hit in best]
+
+
 def test_quality_judges_unseen_words_by_their_company(spark):
     pick = random.Random(6)
     good, spam = ("walk river green stone light table water paper".split(), "cheap pills order casino bonus loan credit winner".split())

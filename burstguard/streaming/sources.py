@@ -70,7 +70,7 @@ CLICK_COLUMNS = ["type", "ip", "event_time", "url"]
 
 def checked_stream(messages: DataFrame) -> DataFrame:
     """Delivered messages with ``click``, their text parsed once and checked."""
-    return messages.withColumn("click", wire.checked_click()).drop("value")
+    return wire.with_checked_click(messages).drop("value")
 
 
 def _clicks(messages: DataFrame, wanted: F.Column) -> DataFrame:
@@ -90,7 +90,7 @@ def strict_click_stream(messages: DataFrame) -> DataFrame:
 
 def lenient_click_stream(messages: DataFrame) -> DataFrame:
     """Messages as clicks with ids, arrival batches and log positions; ``wanted`` marks JSON objects."""
-    return _clicks(messages.withColumn("click", wire.lenient_click()), F.col("click").isNotNull())
+    return _clicks(wire.with_lenient_click(messages), F.col("click").isNotNull())
 
 
 def rejected_stream(messages: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from burstguard.functions import state_json, wire
 from burstguard.plans import ingest
+from burstguard.sources.tables import CLICK_MESSAGES_SCHEMA
+from burstguard.streaming import sources
 
 MESSAGES = [
     ('{"type":"click","ip":"1.1.1.1","event_time":1704067200000,"url":"http://ads.com"}', True, "1.1.1.1", 1704067200000),
@@ -134,3 +136,10 @@ def test_lenient_numbers_keep_their_digits(spark):
 def test_messages_are_parsed_once(spark, small):
     plan = ingest.parse_clicks_strict(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count('[[') == 1
+
+
+def test_messages_are_parsed_in_generated_code(spark):
+    """Functions over lists run row by row in Spark's interpreter, several times slower."""
+    messages = spark.createDataFrame([], CLICK_MESSAGES_SCHEMA)
+    plan = sources.strict_click_stream(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in plan

@@ -21,104 +21,18 @@ it left off with the same state.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from burstguard.operators.sliding import SEED_BATCH, click_histogram, on_host, timed_clicks
+from burstguard.operators.sliding import timed_clicks
 from burstguard.rule import DEFAULT_RULE, Rule
+from burstguard.streaming.host_steps import HOSTS_SCHEMA, host_steps, with_verdicts
 from burstguard.streaming.layers import LayeredTable, epoch_folder
 from burstguard.streaming.snapshots import start_batches
 
-HOSTS_SCHEMA = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("times", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("is_bot", T.BooleanType()),
-    ]
-)
-STEP_SCHEMA = "ip string, batch_id long, is_bot boolean, detection_time long, changed boolean, retained long, times array<long>, counts array<long>"
-NONE = np.empty(0, np.int64)
-
-
-def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, bool, int | None]:
-    """Retention and detection over one host's click histogram (times ascending, distinct).
-
-    Returns the retained histogram and the verdict ``(is_bot, detection_time)``.
-    """
-    last = int(times[-1])
-    keep = times >= last - rule.retention_ms
-    times, counts = times[keep], counts[keep]
-    cum = np.concatenate(([0], np.cumsum(counts)))
-    hi = np.searchsorted(times, times + rule.window_ms, "right")
-    in_span = cum[hi] - cum[np.arange(len(times))]
-    starts = np.nonzero(in_span >= rule.min_clicks)[0]
-    if len(starts) == 0:
-        return times, counts, False, None
-    s = starts[-1]
-    detection = int(times[hi[s] - 1])
-    if detection > last - rule.retention_ms:
-        return times, counts, True, detection
-    return times, counts, False, None
-
-
-def _merge(times: np.ndarray, counts: np.ndarray, new_times: np.ndarray, new_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    uniq, inverse = np.unique(np.concatenate((times, new_times)), return_inverse=True)
-    return uniq, np.bincount(inverse, weights=np.concatenate((counts, new_counts))).astype(np.int64)
-
-
-def walk_hosts(batches: Iterator[pa.RecordBatch], rule: Rule = DEFAULT_RULE) -> Iterator[pa.RecordBatch]:
-    """The verdict of each host after each of its arrival batches, and then its new state.
-
-    The rows come by host and batch id.  They hold the click histogram (times, counts) of a
-    batch or, with the batch id SEED_BATCH, what the host's state held before.  Only one host's
-    state is in memory at a time.
-    """
-    names = [field.split()[0] for field in STEP_SCHEMA.split(", ")]
-    types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-    ip, times, counts, was_bot, begun = None, NONE, NONE, False, False
-    for batch in batches:
-        steps = []
-        histograms = [np.split(batch.column(c).flatten().to_numpy(), np.cumsum(batch.column(c).value_lengths().to_numpy())[:-1]) for c in ("times", "counts")]
-        for host, batch_id, flag, *new in zip(*(batch.column(c).to_pylist() for c in ("ip", "batch_id", "is_bot")), *histograms):
-            if host != ip or not begun:
-                if begun:
-                    steps.append((ip, None, was_bot, None, None, None, times, counts))
-                ip, times, counts, was_bot, begun = host, NONE, NONE, False, True
-            if batch_id == SEED_BATCH:
-                (times, counts), was_bot = new, flag
-                continue
-            times, counts = _merge(times, counts, *new)
-            times, counts, flag, detection = sliding_step(times, counts, rule)
-            steps.append((ip, batch_id, flag, detection, flag != was_bot, int(counts.sum()), None, None))
-            was_bot = flag
-        if steps:
-            yield table(steps)
-    if begun:
-        yield table([(ip, None, was_bot, None, None, None, times, counts)])
-
-
-def host_steps(clicks: DataFrame, hosts: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Verdicts (STEP_SCHEMA) per host and arrival batch of timed clicks, given the hosts' state.
-
-    A row without batch_id holds a host's new state in times and counts.  Spark counts the
-    clicks per host, batch and millisecond first, so what reaches Python depends on the time a
-    host is active, not on how much it clicks.
-    """
-    sums = click_histogram(clicks, "batch_id").groupBy("ip", "batch_id").agg(F.collect_list(F.struct("event_time", "n")).alias("clicks"))
-    fresh = sums.select("ip", "batch_id", F.col("clicks.event_time").alias("times"), F.col("clicks.n").alias("counts"), F.lit(False).alias("is_bot"))
-    seen = clicks.select(F.col("ip").alias("host")).distinct()
-    known = hosts.join(seen, F.col("ip").eqNullSafe(F.col("host")), "left_semi").withColumn("batch_id", F.lit(SEED_BATCH))
-    in_order = fresh.unionByName(known).repartition("ip").sortWithinPartitions("ip", "batch_id")
-    return in_order.mapInArrow(lambda batches: walk_hosts(batches, rule), STEP_SCHEMA)
-
 
 def host_table(spark: SparkSession, checkpoint: str) -> LayeredTable:
     """The hosts' state (HOSTS_SCHEMA) of the stream that uses ``checkpoint``."""
@@ -149,9 +63,7 @@ def start_label_stream(
         hosts.begin(epoch)
         timed = timed_clicks(batch)
         steps = host_steps(timed, hosts.before(epoch, timed), rule).persist()
-        verdicts = steps.select("ip", "batch_id", "is_bot", "detection_time", "changed", "retained")
-        labels = timed.join(verdicts, on_host(timed, verdicts, "batch_id"))
-        labels = labels.select(timed["*"], *(verdicts[c] for c in verdicts.columns[2:]))
+        labels = with_verdicts(timed, steps)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_path, epoch))
         hosts.change(steps.where(F.col("times").isNotNull()), epoch)
         steps.unpersist()

@@ -30,10 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstguard.functions.state_json import encode_state
 from burstguard.operators import sliding, tumbling
-from burstguard.plans.state_table import hosts_of, maintained_table, merged_states, stored_times_of
+from burstguard.plans.state_table import decodable, hosts_of, maintained_table
 from burstguard.rule import DEFAULT_RULE, Rule
 from burstguard.sources.tables import HOST_STATES_SCHEMA
 from burstguard.streaming.deliveries import POSITION, first_deliveries, in_blocks, seen_offsets, with_offsets
+from burstguard.streaming.host_steps import host_steps, with_verdicts
 from burstguard.streaming.layers import LayeredTable, epoch_folder
 
 BUCKET_STATE_SCHEMA = T.StructType(
@@ -247,12 +248,23 @@ def start_tumbling_stream(
 # State-table detector
 
 
-def state_table_micro_batch(
-    clicks: DataFrame, table: DataFrame, rule: Rule = DEFAULT_RULE
-) -> tuple[DataFrame, DataFrame]:
-    """Label one micro-batch from the host state table; return ``(labels, new entries of its hosts)``."""
-    labels = sliding.sliding_labels(clicks, rule, seed=stored_times_of(hosts_of(clicks), table))
-    return labels, merged_states(clicks, table, rule).select("ip", encode_state().alias("state_json"))
+def state_table_steps(clicks: DataFrame, table: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """What :func:`host_steps` gives for one micro-batch whose hosts start from the host state table.
+
+    Both results of the micro-batch come from it, so a caller who needs both persists it.
+    """
+    once = F.array_repeat(F.lit(1).cast("long"), F.size("recent_clicks"))
+    touched = table.join(hosts_of(clicks), F.col("ip").eqNullSafe(F.col("host")), "left_semi")
+    stored = decodable(touched).select("ip", F.col("recent_clicks").alias("times"), once.alias("counts"), "is_bot")
+    return host_steps(sliding.timed_clicks(clicks), stored, rule)
+
+
+def state_table_results(clicks: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(labels, new entries of its hosts)`` of a micro-batch, from :func:`state_table_steps`."""
+    labels = with_verdicts(sliding.timed_clicks(clicks), steps).drop("changed", "retained")
+    repeated = F.zip_with("times", "counts", lambda time, n: F.array_repeat(time, n.cast("int")))
+    states = steps.where(F.col("times").isNotNull()).withColumn("recent_clicks", F.flatten(repeated))
+    return labels, states.select("ip", encode_state().alias("state_json"))
 
 
 def host_table(spark: SparkSession, table_root: str, initial_table: DataFrame | None = None, rule: Rule = DEFAULT_RULE) -> LayeredTable:
@@ -279,9 +291,11 @@ def start_state_table_stream(
 
     def process(batch: DataFrame, epoch: int) -> None:
         table.begin(epoch)
-        labels, entries = state_table_micro_batch(batch, table.before(epoch, batch), rule)
+        steps = state_table_steps(batch, table.before(epoch, batch), rule).persist()
+        labels, entries = state_table_results(batch, steps)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_root, epoch))
         table.change(entries, epoch)
+        steps.unpersist()
 
     return start_batches(clicks, process, checkpoint, available_now)
 

@@ -11,8 +11,12 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from burstguard.functions.state_json import encode_state
 from burstguard.operators.asof import bans_at
-from burstguard.streaming import sliding
+from burstguard.operators.sliding import sliding_labels
+from burstguard.plans.state_table import merged_states, stored_click_times
+from burstguard.sources.tables import HOST_STATES_SCHEMA
+from burstguard.streaming import sliding, snapshots
 from burstguard.streaming.after_ban import BanFollower
 from burstguard.streaming.deliveries import first_deliveries, in_blocks, seen_offsets, with_offsets
 from burstguard.streaming.layers import LayeredTable
@@ -142,3 +146,24 @@ def test_bans_at_any_moment_equal_brute_force(spark):
     want = {(ip, at, d) for ip, at in moments if (d := _verdict(times[ip], at)) is not None}
     found = bans_at(spark.createDataFrame(rows, CLICKS), spark.createDataFrame(moments, "ip string, at long")).collect()
     assert want and sorted(map(tuple, found)) == sorted(want)
+
+
+def test_a_state_table_micro_batch_agrees_with_the_batch_jobs(spark):
+    """One pass over the hosts gives the labels and the new entries, also for stored and late clicks."""
+    stored = [
+        ("a", '{"recentClicks":[5000,1000,"5000"],"botDetection":{"isBot":true,"detectionTime":1000}}'),
+        ("b", '{"recentClicks":[],"botDetection":{"isBot":false}}'),
+        ("c", "no state"),
+        ("idle", '{"recentClicks":[7],"botDetection":{"isBot":false,"detectionTime":null}}'),
+    ]
+    table = spark.createDataFrame(stored, HOST_STATES_SCHEMA)
+    times = {"a": [6000 + 10 * i for i in range(18)], "b": [900_000, 200_000, 1_000, None], "c": [50] * 25 + [700_000], None: [3] * 20}
+    rows = [(f"{ip}-{i}", ip, t, i // 9) for ip, clicks in times.items() for i, t in enumerate(clicks)]
+    clicks = spark.createDataFrame(rows, "id string, ip string, event_time long, batch_id long")
+    steps = snapshots.state_table_steps(clicks, table)
+    labels, entries = snapshots.state_table_results(clicks, steps)
+    expected = sliding_labels(clicks, seed=stored_click_times(table))
+    assert sorted(map(str, labels.collect())) == sorted(map(str, expected.select(*labels.columns).collect()))
+    assert {row.ip for row in labels.where("is_bot").collect()} == {"a", None}  # c's burst is too old once its last click is in
+    merged = merged_states(clicks, table).select("ip", encode_state().alias("state_json"))
+    assert sorted(map(str, entries.collect())) == sorted(map(str, merged.collect()))

@@ -143,3 +143,24 @@ def test_messages_are_parsed_in_generated_code(spark):
     messages = spark.createDataFrame([], CLICK_MESSAGES_SCHEMA)
     plan = sources.strict_click_stream(messages)._jdf.queryExecution().optimizedPlan().toString()
     assert "lambdafunction" not in plan
+
+
+def test_compact_clicks_skip_the_json_parser_and_others_do_not(spark):
+    """Messages made up for the test: the first two are compact, the others only look like it."""
+    click = '{"type":"click","ip":"10.0.0.1","event_time":1748822400289,"url":"https://a.example/?q={1,2}"}'
+    texts = [
+        click, '{"type":"","ip":":,","event_time":0,"url":","}',
+        click + "}", click + "\n", " " + click, click.replace("click", r"cl\u0069ck"), click.replace("click", "cl\tick"), click.replace("click", "clíck"),
+        click.replace("1748822400289", "01"), click.replace("1748822400289", "9" * 19), click.replace("1748822400289", '"17"'),
+        click.replace('"url"', '"ip"'), click.replace("}", ',"url":"again"}'), click.replace('"10.0.0.1"', "10"), None,
+    ]
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, value string")
+    assert [r.n for r in rows.where(wire.compact_parts(F.col("value")).isNotNull()).collect()] == [0, 1]
+
+    parsed = rows.withColumn("v", wire.parsed())
+    want = {r.n: tuple(r)[1:] for r in parsed.select("n", wire.strict_failure(), *[wire.field_text(F.col("v"), c) for c in wire.TEXT_FIELDS], wire.integer_time(F.col("v"))).collect()}
+    found = {r.n: tuple(r)[1:] for r in wire.with_checked_click(rows).select("n", "click.failure", "click.type", "click.ip", "click.url", "click.event_time").collect()}
+    assert {n for n, row in want.items() if row[0] is None} >= {0, 1, 3, 4, 5, 7, 10}
+    assert all(found[n][0] == row[0] and (row[0] is not None or found[n] == row) for n, row in want.items())
+    lenient = rows.select("n", wire.lenient_click().alias("click")).collect()
+    assert sorted(map(str, wire.with_lenient_click(rows).select("n", "click").collect())) == sorted(map(str, lenient))

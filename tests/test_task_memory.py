@@ -5,7 +5,11 @@ All clicks and messages are made up for the tests.
 
 from __future__ import annotations
 
+import json
+
 from burstguard.operators import sliding
+from burstguard.plans import ingest, state_table
+from burstguard.sources.tables import CLICK_MESSAGES_SCHEMA, HOST_STATES_SCHEMA
 
 
 def _plan(frame) -> str:
@@ -20,3 +24,22 @@ def test_batch_verdicts_reduce_the_histogram_without_sorting_it(spark):
         ("a", 0, 1_009, False, None), ("a", 1, 1_019, True, 1_019), ("a", 2, 1_024, True, 1_024), ("a", 7, 700_000, False, None),
         (None, 1, 5, True, 5),
     ]
+
+
+def test_click_times_are_deduplicated_without_the_other_fields(spark):
+    text = json.dumps({"type": "click", "ip": "a", "event_time": 5, "url": "u"})
+    rows = [("t", 0, offset, None, "key", value) for offset, value in [(1, text), (1, text), (2, text), (3, "{}"), (4, None)]]
+    times = ingest.strict_click_times(spark.createDataFrame(rows, CLICK_MESSAGES_SCHEMA))
+    kept = [line for line in _plan(times).splitlines() if "Exchange" in line or "Sort " in line]
+    assert kept and not any(name in line for line in kept for name in ("msg_key", "kafka_time", "topic"))
+    assert "url" not in times._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].splitlines()[0]
+    assert [tuple(r) for r in times.collect()] == [("a", 5)] * 2
+
+
+def test_spans_are_counted_over_retained_clicks_only(spark):
+    clicks = spark.createDataFrame([("a", t) for t in [*range(30), 700_000]] + [("b", 3)] * 20, "ip string, event_time long")
+    merged = state_table.merged_states(clicks, spark.createDataFrame([("b", "no state")], HOST_STATES_SCHEMA))
+    plan = _plan(merged)
+    assert "chunk" in plan[plan.rindex("Window"):]  # the join that drops old clicks feeds the window
+    found = {r.ip: (r.recent_clicks, r.is_bot, r.detection_time) for r in merged.collect()}
+    assert found == {"a": ([700_000], False, None), "b": ([3] * 20, True, 3)}

@@ -27,7 +27,9 @@ HOSTS_SCHEMA = T.StructType(
     ]
 )
 STEP_SCHEMA = "ip string, batch_id long, is_bot boolean, detection_time long, changed boolean, retained long, times array<long>, counts array<long>"
+STEP_NAMES = [field.split()[0] for field in STEP_SCHEMA.split(", ")]
 NONE = np.empty(0, np.int64)
+BROADCAST_ROWS = 250_000
 
 
 def sliding_step(times: np.ndarray, counts: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, bool, int | None]:
@@ -65,18 +67,82 @@ def _lists(column: pa.ListArray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def _rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each row's host, and the row, time and count of each entry of the lists."""
+    codes = batch.column("ip").dictionary_encode("encode").indices.to_numpy()
+    host = np.concatenate(([0], np.cumsum(codes[1:] != codes[:-1])))
+    row = np.repeat(np.arange(len(host)), batch.column("times").value_lengths().to_numpy())
+    return host, row, batch.column("times").flatten().to_numpy(), batch.column("counts").flatten().to_numpy()
+
+
+def quiet_rows(batch: pa.RecordBatch, rule: Rule) -> np.ndarray:
+    """Marks the rows of hosts with too few clicks for a burst whose rows all lie in ``batch``."""
+    host, row, _, counts = _rows(batch)
+    quiet = np.bincount(host[row], weights=counts, minlength=host[-1] + 1) < rule.min_clicks
+    last = np.flatnonzero(np.append(np.diff(host), 1))
+    quiet &= batch.column("batch_id").to_numpy()[last] != SEED_BATCH
+    quiet[[0, -1]] = False  # these may go on in the batches around this one
+    return quiet[host]
+
+
+def quiet_steps(batch: pa.RecordBatch, rule: Rule) -> Iterator[pa.RecordBatch]:
+    """What :func:`walk_hosts` gives for the hosts of :func:`quiet_rows`, all of them at once.
+
+    None of them is ever flagged.  They have fewer rows than a burst has clicks, so each loop
+    takes a few turns over whole columns.
+    """
+    host, row, times, counts = _rows(batch)
+    n, lowest = len(host), np.iinfo(np.int64).min
+    end = np.flatnonzero(np.append(np.diff(host), 1))
+    place = np.arange(n) - np.concatenate(([0], end[:-1] + 1))[host]
+    seen = np.full(n, lowest)  # the host's last click so far
+    np.maximum.at(seen, row, times)
+    for k in range(1, place.max() + 1):
+        later = np.flatnonzero(place == k)
+        seen[later] = np.maximum(seen[later], seen[later - 1])
+    floor = np.where(seen < lowest + rule.retention_ms, lowest, seen - rule.retention_ms)
+    retained = np.zeros(n, np.int64)
+    for k in range(place.max() + 1):
+        held = np.flatnonzero(row + k <= end[host[row]])
+        held = held[times[held] >= floor[row[held] + k]]
+        retained += np.bincount(row[held] + k, weights=counts[held], minlength=n).astype(np.int64)
+    flags, ips, ids = batch.column("is_bot").to_numpy(zero_copy_only=False), batch.column("ip"), batch.column("batch_id").to_numpy()
+    fresh = np.flatnonzero(ids != SEED_BATCH)
+    changed = np.concatenate(([False], flags[:-1])) & (place > 0)
+    lists = pa.list_(pa.int64())
+
+    def table(at: np.ndarray, *columns: pa.Array) -> pa.RecordBatch:
+        no_bot = pa.array(np.zeros(len(at), bool))
+        return pa.RecordBatch.from_arrays([ips.take(pa.array(at)), columns[0], no_bot, pa.nulls(len(at), pa.int64()), *columns[1:]], STEP_NAMES)
+
+    none = pa.nulls(len(fresh), lists)
+    yield table(fresh, pa.array(ids[fresh]), pa.array(changed[fresh]), pa.array(retained[fresh]), none, none)
+    kept = np.flatnonzero(times >= floor[end[host[row]]])
+    kept = kept[np.lexsort((times[kept], host[row[kept]]))]
+    of, at = host[row[kept]], times[kept]
+    first = np.flatnonzero(np.concatenate(([True], (of[1:] != of[:-1]) | (at[1:] != at[:-1]))))
+    places = pa.array(np.concatenate(([0], np.cumsum(np.bincount(of[first], minlength=len(end))))).astype(np.int32))
+    state = [pa.ListArray.from_arrays(places, pa.array(values)) for values in (at[first], np.add.reduceat(counts[kept], first))]
+    yield table(end, pa.nulls(len(end), pa.int64()), pa.nulls(len(end), pa.bool_()), pa.nulls(len(end), pa.int64()), *state)
+
+
 def walk_hosts(batches: Iterator[pa.RecordBatch], rule: Rule = DEFAULT_RULE) -> Iterator[pa.RecordBatch]:
     """The verdict of each host after each of its arrival batches, and then its new state.
 
     The rows come by host and batch id.  They hold the click histogram (times, counts) of a
-    batch or, with the batch id SEED_BATCH, what the host's state held before.  Only one host's
-    state is in memory at a time.
+    batch or, with the batch id SEED_BATCH, what the host's state held before.  Hosts with too
+    few clicks for a burst are dealt with together, the others one by one.
     """
-    names = [field.split()[0] for field in STEP_SCHEMA.split(", ")]
     types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], STEP_NAMES)
     ip, times, counts, was_bot, detection, begun = None, NONE, NONE, False, None, False
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        quiet = quiet_rows(batch, rule)
+        if quiet.any():
+            yield from quiet_steps(batch.filter(pa.array(quiet)), rule)
+            batch = batch.filter(pa.array(~quiet))
         steps = []
         rows = zip(*(batch.column(c).to_pylist() for c in ("ip", "batch_id", "is_bot")), _lists(batch.column("times")), _lists(batch.column("counts")))
         for host, batch_id, flag, *new in rows:
@@ -112,6 +178,11 @@ def host_steps(clicks: DataFrame, hosts: DataFrame, rule: Rule = DEFAULT_RULE) -
     return in_order.mapInArrow(lambda batches: walk_hosts(batches, rule), STEP_SCHEMA)
 
 
+def small_side(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for a broadcast join if there are few of them, so that the other side stays where it is."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def with_verdicts(clicks: DataFrame, steps: DataFrame) -> DataFrame:
     """Timed clicks with their host's verdict after the click's arrival batch, from :func:`host_steps`."""
     verdicts = steps.where(F.col("batch_id").isNotNull()).select("ip", "batch_id", "is_bot", "detection_time", "changed", "retained")

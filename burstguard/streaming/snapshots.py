@@ -34,7 +34,7 @@ from burstguard.plans.state_table import decodable, hosts_of, maintained_table
 from burstguard.rule import DEFAULT_RULE, Rule
 from burstguard.sources.tables import HOST_STATES_SCHEMA
 from burstguard.streaming.deliveries import POSITION, first_deliveries, in_blocks, seen_offsets, with_offsets
-from burstguard.streaming.host_steps import host_steps, with_verdicts
+from burstguard.streaming.host_steps import host_steps, small_side
 from burstguard.streaming.layers import LayeredTable, epoch_folder
 
 BUCKET_STATE_SCHEMA = T.StructType(
@@ -261,7 +261,8 @@ def state_table_steps(clicks: DataFrame, table: DataFrame, rule: Rule = DEFAULT_
 
 def state_table_results(clicks: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(labels, new entries of its hosts)`` of a micro-batch, from :func:`state_table_steps`."""
-    labels = with_verdicts(sliding.timed_clicks(clicks), steps).drop("changed", "retained")
+    flagged = steps.where(F.col("batch_id").isNotNull() & F.col("is_bot")).select("ip", "batch_id", "is_bot", "detection_time")
+    labels = sliding.label_by_batch(clicks, small_side(flagged))
     repeated = F.zip_with("times", "counts", lambda time, n: F.array_repeat(time, n.cast("int")))
     states = steps.where(F.col("times").isNotNull()).withColumn("recent_clicks", F.flatten(repeated))
     return labels, states.select("ip", encode_state().alias("state_json"))

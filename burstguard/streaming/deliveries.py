@@ -15,6 +15,7 @@ from burstguard.streaming.layers import LayeredTable
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 BLOCK = 100_000  # offsets
+WORD = 50  # offsets, a divisor of BLOCK that fits the bits of a long
 KEYS = ["topic", "kafka_partition", "block"]
 
 RANGES_SCHEMA = T.StructType(
@@ -36,6 +37,14 @@ def in_blocks(messages: DataFrame) -> DataFrame:
     return messages.withColumn("block", F.floor(F.col("kafka_offset") / BLOCK))
 
 
+def _words(messages: DataFrame) -> DataFrame:
+    """The offsets of ``messages`` by runs of WORD offsets: one bit each."""
+    place = F.pmod("kafka_offset", F.lit(WORD))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    word = (F.col("kafka_offset") - place).alias("word")
+    return in_blocks(messages).groupBy(*KEYS, word).agg(F.bit_or(bit).alias("bits"))
+
+
 def first_deliveries(messages: DataFrame, seen: DataFrame) -> DataFrame:
     """One row per position of ``messages`` that no range in ``seen`` covers."""
     ranges = seen.select(*KEYS, F.inline("ranges"))
@@ -47,7 +56,10 @@ def first_deliveries(messages: DataFrame, seen: DataFrame) -> DataFrame:
 
 def with_offsets(seen: DataFrame, messages: DataFrame) -> DataFrame:
     """The ranges of the blocks that ``messages`` touch, with their offsets taken in."""
-    new = in_blocks(messages).select(*KEYS, F.col("kafka_offset").alias("first"), F.col("kafka_offset").alias("last"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(WORD - 1)), lambda place: F.getbit("bits", place) == 1)
+    one_by_one = F.transform(places, lambda place: F.struct((F.col("word") + place).alias("first"), (F.col("word") + place).alias("last")))
+    whole = F.array(F.struct(F.col("word").alias("first"), (F.col("word") + WORD - 1).alias("last")))
+    new = _words(messages).select(*KEYS, F.inline(F.when(F.bit_count("bits") == WORD, whole).otherwise(one_by_one)))
     touched = seen.join(new.select(*KEYS).distinct(), KEYS, "left_semi")
     rows = touched.select(*KEYS, F.inline("ranges")).unionByName(new)
     in_order = Window.partitionBy(*KEYS).orderBy("first")  # at most one row per offset of a block

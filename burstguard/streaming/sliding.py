@@ -32,6 +32,7 @@ from burstguard.rule import DEFAULT_RULE, Rule
 from burstguard.streaming.host_steps import HOSTS_SCHEMA, host_steps, with_verdicts
 from burstguard.streaming.layers import LayeredTable, epoch_folder
 from burstguard.streaming.snapshots import start_batches
+from burstguard.streaming.sources import POSITION_COLUMNS, REJECT_COLUMNS
 
 
 def host_table(spark: SparkSession, checkpoint: str) -> LayeredTable:
@@ -46,6 +47,7 @@ def start_label_stream(
     rule: Rule = DEFAULT_RULE,
     available_now: bool = True,
     then: Callable[[DataFrame, int], None] | None = None,
+    rejects_path: str | None = None,
 ) -> StreamingQuery:
     """Run the sliding detector; labels go to one folder per micro-batch under ``sink_path``.
 
@@ -56,12 +58,16 @@ def start_label_stream(
 
     ``then(labels, epoch)`` can add a further step to each micro-batch.  It is repeated when the
     micro-batch is.
+
+    With ``rejects_path`` the invalid messages of a stream that keeps them
+    (``sources.strict_click_stream``) go to one folder per micro-batch there, with position,
+    text and reason.  So one pass over the messages accounts for all of them.
     """
     hosts = host_table(clicks.sparkSession, checkpoint)
 
     def process(batch: DataFrame, epoch: int) -> None:
         hosts.begin(epoch)
-        timed = timed_clicks(batch)
+        timed = timed_clicks(batch.drop(*REJECT_COLUMNS))
         steps = host_steps(timed, hosts.before(epoch, timed), rule).persist()
         labels = with_verdicts(timed, steps)
         labels.write.mode("overwrite").parquet(epoch_folder(sink_path, epoch))
@@ -70,7 +76,11 @@ def start_label_stream(
         if then is not None:
             then(batch.sparkSession.read.schema(labels.schema).parquet(epoch_folder(sink_path, epoch)), epoch)
 
-    return start_batches(clicks, process, checkpoint, available_now)
+    def reject(messages: DataFrame, epoch: int) -> None:
+        rows = messages.select(*POSITION_COLUMNS, *REJECT_COLUMNS)
+        rows.write.mode("overwrite").parquet(epoch_folder(rejects_path, epoch))
+
+    return start_batches(clicks, process, checkpoint, available_now, None if rejects_path is None else reject)
 
 
 def host_states(hosts: DataFrame) -> DataFrame:

@@ -181,13 +181,14 @@ def open_buckets(state: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 
 
 def start_batches(
-    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
+    unwanted: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Run ``process(batch, epoch)`` for every micro-batch, reading its source only once.
 
     Messages, known by their log position, are passed on at their first delivery only, and
-    only if their column ``wanted`` is true, where there is one.  With ``available_now`` the
-    stream stops after the rows present at its start.
+    only if their column ``wanted`` is true, where there is one; ``unwanted`` gets the others.
+    With ``available_now`` the stream stops after the rows present at its start.
     """
     seen = seen_offsets(rows.sparkSession, f"{checkpoint}/seen-offsets") if set(POSITION) <= set(rows.columns) else None
 
@@ -203,6 +204,8 @@ def start_batches(
             batch = fresh.where("wanted").drop("wanted")
         try:
             process(batch, epoch)
+            if unwanted is not None:
+                unwanted(fresh.where(~F.col("wanted")), epoch)
             if seen is not None:
                 seen.change(with_offsets(known, fresh), epoch)
         finally:

@@ -66,6 +66,7 @@ def arrival_batch(kafka_time: str = "kafka_time") -> F.Column:
 
 POSITION_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_time"]
 CLICK_COLUMNS = ["type", "ip", "event_time", "url"]
+REJECT_COLUMNS = ["original_message", "reason"]
 
 
 def checked_stream(messages: DataFrame) -> DataFrame:
@@ -73,19 +74,25 @@ def checked_stream(messages: DataFrame) -> DataFrame:
     return wire.with_checked_click(messages).drop("value")
 
 
-def _clicks(messages: DataFrame, wanted: F.Column) -> DataFrame:
+def _clicks(messages: DataFrame, wanted: F.Column, *more: F.Column) -> DataFrame:
     return messages.select(
         wanted.alias("wanted"),
         wire.position_id().alias("id"),
         *[F.col(f"click.{c}") for c in CLICK_COLUMNS],
         arrival_batch().alias("batch_id"),
         *POSITION_COLUMNS,
+        *more,
     )
 
 
-def strict_click_stream(messages: DataFrame) -> DataFrame:
-    """Messages as clicks with ids, arrival batches and log positions; ``wanted`` marks valid ones."""
-    return _clicks(checked_stream(messages), F.col("click.failure").isNull())
+def strict_click_stream(messages: DataFrame, with_rejects: bool = False) -> DataFrame:
+    """Messages as clicks with ids, arrival batches and log positions; ``wanted`` marks valid ones.
+
+    With ``with_rejects`` the others keep their text and the reason they fail (REJECT_COLUMNS).
+    """
+    failure = F.col("click.failure")
+    more = [F.col("click.original_message"), failure.alias("reason")] if with_rejects else []
+    return _clicks(checked_stream(messages), failure.isNull(), *more)
 
 
 def lenient_click_stream(messages: DataFrame) -> DataFrame:
